@@ -30,30 +30,25 @@ def _payload_text(value: str | Column) -> Column:
     return c.cast("string")
 
 
-def decoded_fields(value: str | Column = "value") -> list[Column]:
-    """The four event fields parsed from a payload column (binary or string)."""
-    text = _payload_text(value)
-    parsed = F.from_json(text, EVENT_SCHEMA)
-    ts = parsed["ts"]
-    non_finite = F.isnan(ts) | ts.isin(float("inf"), float("-inf"))
-    ts = F.when(non_finite & text.rlike(_QUOTED_TS), F.lit(None).cast("double")).otherwise(ts)
-    return [
-        parsed["ip"].alias("ip"),
-        parsed["action"].alias("action"),
-        parsed["port"].alias("port"),
-        ts.alias("ts"),
-    ]
-
-
 def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
     """Decode ``value`` into ``ip, action, port, ts, event_time``.
 
     ``keep`` names transport columns to carry along (for example ``record_id``
     or ``broker_time``); the payload itself is dropped. Works on batch and
     streaming input alike.
+
+    The parsed struct is materialised in its own projection before its fields
+    are read, so each payload is parsed once; reading the fields straight off
+    ``from_json`` lets the optimizer split it into one parse per field.
     """
     keep = keep or []
-    return raw.select(*keep, *decoded_fields(value)).withColumn("event_time", event_time("ts"))
+    text = _payload_text(value)
+    parsed = raw.select(*keep, text.alias("_payload"), F.from_json(text, EVENT_SCHEMA).alias("_event"))
+    ts = F.col("_event.ts")
+    non_finite = F.isnan(ts) | ts.isin(float("inf"), float("-inf"))
+    ts = F.when(non_finite & F.col("_payload").rlike(_QUOTED_TS), F.lit(None).cast("double")).otherwise(ts)
+    fields = [F.col(f"_event.{name}").alias(name) for name in EVENT_FIELDS[:-1]] + [ts.alias("ts")]
+    return parsed.select(*keep, *fields).withColumn("event_time", event_time("ts"))
 
 
 _CHECKED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("_bad", T.StringType())])
@@ -85,6 +80,18 @@ def undecodable(value: str | Column = "value") -> Column:
     return text.isNull() | checked.isNull() | (no_field & checked["_bad"].isNotNull() & text_failed)
 
 
+def may_hold_text(value: str | Column, text: str) -> Column:
+    """Cheap pre-filter: False only for payloads whose decoded fields cannot equal ``text``.
+
+    A JSON string equals ``text`` after decoding only if the raw payload holds
+    ``text`` itself or writes some character as a ``\\u`` escape, so every
+    other payload can skip the JSON parse. Use it before ``decode`` when a
+    detector needs one exact field value.
+    """
+    raw = _payload_text(value)
+    return raw.contains(text) | raw.contains("\\u")
+
+
 def timed(events: DataFrame, broker_time: str | None = "broker_time", max_ahead_seconds: int = MAX_AHEAD_SECONDS) -> DataFrame:
     """Events the detectors count: a known event time not far ahead of the broker.
 

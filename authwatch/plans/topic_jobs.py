@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from authwatch.functions.schema import FAILED_LOGIN
 from authwatch.operators import decode as dec
 from authwatch.operators import detect, serving, topic_stats
 from authwatch.session import run_dir
-from authwatch.sources.tables import read_table
+from authwatch.sources.tables import read_table, spread_for_parsing
 
 # DuckDB decoding of the payload with the same rules as the Spark decoder: a
 # field of the wrong JSON type is NULL, anything but a JSON object gives NULLs.
@@ -39,7 +40,7 @@ WITH raw AS (
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "topic_records")
+    return spread_for_parsing(read_table(spark, tables_dir, "topic_records"))
 
 
 def _events(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
@@ -97,8 +98,12 @@ FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL
 
 
 def burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed-login bursts per (30 s window, ip) over the decoded topic."""
-    return detect.burst_alerts(_events(spark, tables_dir))
+    """Failed-login bursts per (30 s window, ip) over the decoded topic.
+
+    Payloads that cannot hold the failed-login action skip the JSON parse.
+    """
+    records = _records(spark, tables_dir).where(dec.may_hold_text("value", FAILED_LOGIN))
+    return detect.burst_alerts(dec.decode(records))
 
 
 BURST_ALERTS_SQL = DECODED_TOPIC_SQL + """

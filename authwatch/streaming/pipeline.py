@@ -141,6 +141,7 @@ class Pipeline:
     blacklist: bool = True
     counts: bool = True
     upsert: bool = False
+    reports: bool = False
     sensor: str = "authwatch"
     trigger: dict | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
@@ -158,7 +159,7 @@ class Pipeline:
             columns=ALERT_COLUMNS,
             conform=serving.conform_alerts,
             rejected_path=f"{lay.rejected}/alerts",
-            report_path=lay.reports,
+            report_path=lay.reports if self.reports else None,
             sensor=self.sensor,
         )
         def alert_sink(name: str):
@@ -183,7 +184,7 @@ class Pipeline:
                 COUNT_COLUMNS,
                 conform=serving.conform_event_counts,
                 rejected_path=f"{lay.rejected}/event_counts",
-                report_path=lay.reports,
+                report_path=lay.reports if self.reports else None,
                 sensor=self.sensor,
             )
             started.append(start_batches("counts", counts_stream(events), sink, f"{cp}/counts", self.trigger))

@@ -118,6 +118,54 @@ def all_alerts(*alert_frames: DataFrame) -> DataFrame:
     return out
 
 
+def listed_flag(events: DataFrame, blocklist: DataFrame | list[str]) -> DataFrame:
+    """The events with a boolean ``listed``: the ip equals a listed address exactly."""
+    if isinstance(blocklist, (list, tuple, set)):
+        return events.withColumn("listed", F.coalesce(F.col("ip").isin(list(blocklist)), F.lit(False)))
+    listed = blocked_addresses(blocklist).select("ip", F.lit(True).alias("listed"))
+    return events.join(listed, on="ip", how="left").withColumn("listed", F.coalesce(F.col("listed"), F.lit(False)))
+
+
+def both_rules(
+    events: DataFrame,
+    blocklist: DataFrame | list[str],
+    window: str = WINDOW,
+    threshold: int = BURST_THRESHOLD,
+    high_above: int = HIGH_ABOVE,
+    action: str = FAILED_LOGIN,
+) -> DataFrame:
+    """Burst and blocklist alerts of a batch in one pass; the same rows as
+    ``all_alerts(burst_alerts(...), blacklist_alerts(...))``.
+
+    Only rows either rule can use (failed logins, listed sources) reach one
+    aggregation per (window, ip) that counts both, so the input is scanned
+    and decoded once. Each rule then keeps its own watermark-free count. Use
+    the separate detectors on streams, where each rule needs its own
+    watermark.
+    """
+    flagged = listed_flag(events, blocklist)
+    is_fail = F.col("action") == F.lit(action)
+    relevant = flagged.where(is_fail | F.col("listed"))
+    counts = relevant.groupBy(F.window("event_time", window).alias("w"), F.col("ip")).agg(
+        F.count_if(is_fail).alias("burst"), F.count_if("listed").alias("blacklist")
+    )
+    burst = F.when(
+        F.col("burst") > threshold,
+        F.struct(F.lit(RULE_BURST).alias("rule"), F.col("burst").alias("count"), grade("burst", high_above).alias("severity")),
+    )
+    blacklist = F.when(
+        F.col("blacklist") > 0,
+        F.struct(F.lit(RULE_BLACKLIST).alias("rule"), F.col("blacklist").alias("count"), F.lit("high").alias("severity")),
+    )
+    fired = counts.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "ip",
+        F.explode(F.filter(F.array(burst, blacklist), lambda a: a.isNotNull())).alias("a"),
+    )
+    return fired.select("window_start", "window_end", "ip", "a.rule", "a.count", "a.severity")
+
+
 def burst_blacklist_overlap(
     events: DataFrame,
     blocklist: DataFrame | list[str],

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from authwatch.functions.columns import window_start_micros
+from authwatch.functions.columns import utc_date, window_start_micros
 from authwatch.functions.schema import FAILED_LOGIN, MAX_AHEAD_SECONDS
 from authwatch.operators.decode import decode, timed
 from authwatch.sources.tables import blocked_addresses
@@ -109,3 +109,18 @@ def late_events(
     watermark = F.unix_micros(F.greatest("in_slice", "before_slice")) - delay_seconds * _SECOND
     out = seen.select("record_id", "detector", "event_time", (watermark - window_end).alias("lateness_us"))
     return out.where(F.col("lateness_us") >= 0)
+
+
+def late_event_summary(late: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per detector and UTC day of event time: how many records the watermark drops and how late.
+
+    Takes the output of ``late_events``. Quantiles are approximate (bounded
+    memory per group, relative rank error about 1/accuracy); the count and
+    maximum are exact.
+    """
+    return late.groupBy("detector", utc_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_late"),
+        F.percentile_approx("lateness_us", 0.5, accuracy).alias("p50_lateness_us"),
+        F.percentile_approx("lateness_us", 0.99, accuracy).alias("p99_lateness_us"),
+        F.max("lateness_us").alias("max_lateness_us"),
+    )

@@ -150,9 +150,7 @@ def replay(
             if end is not None:
                 coarse = coarse & (F.col("event_date") <= F.to_date(ts_literal(end) + F.expr("INTERVAL 1 DAY")))
         events = archive.where(coarse)
-    alerts = detect.all_alerts(
-        detect.burst_alerts(events, window=window), detect.blacklist_alerts(events, blocklist, window=window)
-    ).where(in_range("window_end", start, end))
+    alerts = detect.both_rules(events, blocklist, window=window).where(in_range("window_end", start, end))
     counts = detect.action_counts(events, window=window).where(in_range("window_end", start, end))
     return alerts.select(*ALERT_COLUMNS), counts.select(*COUNT_COLUMNS)
 
@@ -244,3 +242,32 @@ def serving_append(spark: SparkSession, tables_dir: str, table_location: str | N
 
 def archive_table_path(tables_dir: str) -> str:
     return table_path(tables_dir, "event_archive")
+
+
+def alerts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert keys where the archive replay and the served final alerts disagree."""
+    return arch.alerts_reconcile(_archive(spark, tables_dir), read_table(spark, tables_dir, "alerts"), _blocklist(spark, tables_dir))
+
+
+ALERTS_RECONCILE_SQL = """
+WITH ev AS (
+  SELECT *, time_bucket(INTERVAL 30 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS ws
+  FROM event_archive WHERE event_time IS NOT NULL AND ip IS NOT NULL
+), replayed AS (
+  SELECT ws AS window_start, ip, 'failed_login_burst' AS rule, count(*) AS replayed
+  FROM ev WHERE action = 'login_fail' GROUP BY ws, ip HAVING count(*) > 5
+  UNION ALL
+  SELECT ws, ip, 'blacklisted_ip', count(*) FROM ev WHERE ip IN (SELECT ip FROM blocked_ips) GROUP BY ws, ip
+), finals AS (
+  SELECT sensor, CAST(window_start AS TIMESTAMP) AS window_start, ip, rule, max(count) AS c FROM alerts
+  WHERE window_end - window_start = INTERVAL 30 SECOND GROUP BY 1, 2, 3, 4
+), served AS (
+  SELECT window_start, ip, rule, CAST(sum(c) AS BIGINT) AS served FROM finals GROUP BY 1, 2, 3
+), j AS (
+  SELECT window_start, ip, rule, coalesce(replayed, 0) AS replayed, coalesce(served, 0) AS served
+  FROM replayed FULL OUTER JOIN served USING (window_start, ip, rule)
+)
+SELECT window_start, ip, rule, replayed, served, replayed - served AS diff,
+       CASE WHEN served = 0 THEN 'missing' WHEN replayed = 0 THEN 'extra' ELSE 'count_diff' END AS status
+FROM j WHERE replayed <> served
+"""

@@ -132,9 +132,7 @@ GROUP BY 1, 2, 3
 
 def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both detectors' alerts over one decoded scan of the topic."""
-    events = _events(spark, tables_dir)
-    blocklist = read_table(spark, tables_dir, "blocked_ips")
-    return detect.all_alerts(detect.burst_alerts(events), detect.blacklist_alerts(events, blocklist))
+    return detect.both_rules(_events(spark, tables_dir), read_table(spark, tables_dir, "blocked_ips"))
 
 
 ALL_ALERTS_SQL = DECODED_TOPIC_SQL + """
@@ -258,3 +256,9 @@ LATE_EVENTS_SQL = DECODED_TOPIC_SQL + """
 SELECT * FROM judged WHERE lateness_us >= 0
 """
 
+
+
+def late_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detector and day: records a 30 s watermark drops, with lateness quantiles."""
+    late = topic_stats.late_events(_records(spark, tables_dir), read_table(spark, tables_dir, "blocked_ips"))
+    return topic_stats.late_event_summary(late)

@@ -74,3 +74,18 @@ def test_one_minute_windows(spark):
     ev = events(spark, _fails(3, t=10.0) + _fails(3, t=40.0))
     assert detect.burst_alerts(ev, window="30 seconds").count() == 0
     assert [r["count"] for r in detect.burst_alerts(ev, window="1 minute").collect()] == [6]
+
+
+def test_both_rules_in_one_pass_equals_the_union(spark):
+    blocklist = spark.createDataFrame([("10.66.66.6", "a"), ("10.66.66.6", "b"), ("7.7.7.7", "c")], "ip string, list_name string")
+    ev = events(
+        spark,
+        _fails(6, ip="10.66.66.6")
+        + _fails(12, ip="x")
+        + _fails(7, ip=None)
+        + [("7.7.7.7", "login_ok", 3.0), ("7.7.7.7", None, 40.0), ("x", "login_fail", None)],
+    )
+    one = detect.both_rules(ev, blocklist)
+    two = detect.all_alerts(detect.burst_alerts(ev), detect.blacklist_alerts(ev, blocklist))
+    assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+    assert one.count() == 6

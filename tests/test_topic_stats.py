@@ -69,3 +69,25 @@ def test_event_time_skew(spark):
     items = [(payload(ts=BASE + 1.0), BASE + 1.05), (payload(ts=BASE + 1.0), BASE + 40), (payload(ts=BASE + 9.0), BASE + 1), (b"junk", BASE)]
     r = topic_stats.event_time_skew(topic(spark, items)).first()
     assert (r.n_records, r.n_timed, r.n_late_30s, r.n_ahead, r.max_delay_us) == (4, 3, 1, 1, 39_000_000)
+
+
+def test_late_event_summary_against_exact(spark):
+    from tests.paths import tables
+
+    folder = tables("sf0.01")
+    records = spark.read.parquet(f"{folder}/topic_records.parquet")
+    blocklist = spark.read.parquet(f"{folder}/blocked_ips.parquet")
+    late = topic_stats.late_events(records, blocklist)
+    summary = {(r.detector, r.day): r for r in topic_stats.late_event_summary(late).collect()}
+    exact = late.groupBy("detector", F.to_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("lateness_us").alias("mx"), F.median("lateness_us").alias("med")
+    )
+    rows = exact.collect()
+    assert rows and len(rows) == len(summary)
+    for r in rows:
+        s = summary[(r.detector, r.day)]
+        assert (s.n_late, s.max_lateness_us) == (r.n, r.mx)
+        assert s.p50_lateness_us <= s.p99_lateness_us <= s.max_lateness_us
+        # The approximate median is an observed value near the exact one.
+        below = late.where((F.col("detector") == r.detector) & (F.to_date("event_time") == r.day) & (F.col("lateness_us") <= s.p50_lateness_us)).count()
+        assert abs(below - r.n / 2) <= max(2, 0.02 * r.n)

@@ -37,17 +37,19 @@ def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value")
     or ``broker_time``); the payload itself is dropped. Works on batch and
     streaming input alike.
 
-    The parsed struct is materialised in its own projection before its fields
-    are read, so each payload is parsed once; reading the fields straight off
-    ``from_json`` lets the optimizer split it into one parse per field.
+    Each payload is parsed exactly once. The parse runs inside a generator
+    (``inline`` of a one-element array), which the optimizer cannot see
+    through: reading the fields straight off ``from_json`` would let it split
+    the parse into one per field, and a later filter on a decoded field would
+    be pushed below the projection and parse the payload a second time.
     """
     keep = keep or []
     text = _payload_text(value)
-    parsed = raw.select(*keep, text.alias("_payload"), F.from_json(text, EVENT_SCHEMA).alias("_event"))
-    ts = F.col("_event.ts")
+    parsed = raw.select(*keep, text.alias("_payload"), F.inline(F.array(F.from_json(text, EVENT_SCHEMA))))
+    ts = F.col("ts")
     non_finite = F.isnan(ts) | ts.isin(float("inf"), float("-inf"))
     ts = F.when(non_finite & F.col("_payload").rlike(_QUOTED_TS), F.lit(None).cast("double")).otherwise(ts)
-    fields = [F.col(f"_event.{name}").alias(name) for name in EVENT_FIELDS[:-1]] + [ts.alias("ts")]
+    fields = [F.col(name) for name in EVENT_FIELDS[:-1]] + [ts.alias("ts")]
     return parsed.select(*keep, *fields).withColumn("event_time", event_time("ts"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from authwatch.functions.columns import utc_date, window_start_micros
 from authwatch.functions.schema import FAILED_LOGIN, MAX_AHEAD_SECONDS
 from authwatch.operators.decode import decode, timed
+from authwatch.session import work_dir
 from authwatch.sources.tables import blocked_addresses
 
 _SECOND = 1_000_000
@@ -83,7 +84,14 @@ def late_events(
         _floor_div(F.unix_micros("broker_time"), slice_us).alias("slice"),
     ).withColumn("block", _floor_div(F.col("slice"), block_slices))
 
-    slices = rows.groupBy("detector", "block", "slice").agg(F.max("event_time").alias("slice_max"))
+    # The compact per-detector rows feed three levels; they are written once to
+    # the checkpoint folder so the topic is scanned and decoded once, and a
+    # lost executor re-reads them instead of re-decoding the topic.
+    work_dir(records.sparkSession)
+    by_slice = rows.checkpoint(eager=True)
+    slices = by_slice.groupBy("detector", "slice").agg(
+        F.max("event_time").alias("slice_max"), F.first("block").alias("block")
+    )
     blocks = slices.groupBy("detector", "block").agg(F.max("slice_max").alias("block_max"))
     before_block = blocks.withColumn(
         "before_block",
@@ -102,7 +110,7 @@ def late_events(
     in_slice = F.max("event_time").over(
         Window.partitionBy("detector", "slice").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    seen = rows.withColumn("in_slice", in_slice).join(before_slice, on=["detector", "slice"])
+    seen = by_slice.withColumn("in_slice", in_slice).join(before_slice, on=["detector", "slice"])
     window_us = window_seconds * _SECOND
     et = F.unix_micros("event_time")
     window_end = window_start_micros(et, window_us) + window_us

@@ -55,16 +55,19 @@ def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 DECODE_EVENTS_SQL = DECODED_TOPIC_SQL + "SELECT record_id, ip, action, port, ts, event_time FROM decoded"
 
 
-def decode_quarantine(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Validate decoded records; quarantined ones, with their raw payload, go to a folder.
+def decode_quarantine(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Validate decoded records and split them into clean and quarantined folders.
 
     Returns one row per record with ``quarantined`` and the first failing
-    ``reason``. The quarantine folder receives ``record_id, reason, value``.
+    ``reason``. The records are decoded once and written partitioned by
+    ``quarantined``; the quarantined side keeps its raw payload in ``value``.
     """
     flagged = dec.quarantine(_records(spark, tables_dir))
-    target = quarantine_path or run_dir(spark, "quarantine")
-    flagged.where(F.col("quarantined")).select("record_id", "reason", "value").write.mode("overwrite").parquet(target)
-    return flagged.drop("value")
+    target = output_path or run_dir(spark, "quarantine")
+    split = flagged.withColumn("value", F.when(F.col("quarantined"), F.col("value")))
+    split.write.mode("overwrite").partitionBy("quarantined").parquet(target)
+    back = spark.read.parquet(target)
+    return back.select("record_id", "ip", "action", "event_time", F.col("quarantined").cast("boolean").alias("quarantined"), "reason")
 
 
 DECODE_QUARANTINE_SQL = DECODED_TOPIC_SQL + """

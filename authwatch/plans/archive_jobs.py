@@ -102,11 +102,15 @@ GROUP BY 1, 2, 3 HAVING count(*) > 5
 def write_by_date(archive: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the archive as Parquet partitioned by ``event_date``.
 
-    Rows are range-partitioned on (event_date, event_time) first, so a busy
-    day spreads over several tasks and files while each task writes few dates.
+    Rows are range-partitioned on (event_date, event_time, row id) first, so a
+    busy day, or a mass of rows without a time, spreads over several tasks and
+    files while each task writes few dates. The row id only breaks ties: it is
+    unique per row and fixed by the input splits, so a retried task sees the
+    same boundaries.
     """
-    dated = arch.with_event_date(archive)
-    dated.repartitionByRange("event_date", "event_time").write.mode(mode).partitionBy("event_date").parquet(path)
+    dated = arch.with_event_date(archive).withColumn("_row", F.monotonically_increasing_id())
+    ranged = dated.repartitionByRange("event_date", "event_time", "_row").drop("_row")
+    ranged.write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def archive_by_date(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

@@ -14,11 +14,6 @@ from authwatch.sources.tables import blocked_addresses
 _SECOND = 1_000_000
 
 
-def _floor_div(value, divisor: int):
-    """Integer floor division of a long column (exact below 2^53, which covers any broker time)."""
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
-
-
 def duplicate_records(records: DataFrame) -> DataFrame:
     """Payloads stored more than once, with copies, first/last record and time spread."""
     grouped = records.where(F.col("value").isNotNull()).groupBy("value").agg(
@@ -49,8 +44,7 @@ def late_events(
     window_seconds: int = 30,
     delay_seconds: int = 30,
     max_ahead_seconds: int = MAX_AHEAD_SECONDS,
-    slice_seconds: int = 1,
-    block_slices: int = 3_600,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Records each detector's watermark would drop, with how late they are.
 
@@ -59,14 +53,17 @@ def late_events(
     matching records minus the delay; it is late when its window ends at or
     before that watermark.
 
-    The running maximum over arrival order is computed in three distributed
-    levels instead of one ordered pass: records fall into slices of
-    ``slice_seconds`` of broker time and slices into blocks of ``block_slices``.
-    Block maxima are few (the time span over the block length), so their
-    prefix is a small window; slice prefixes are windows per block, and record
-    prefixes windows per slice. Each level is partitioned by (detector, block
-    or slice), so no step funnels all records through one task.
+    The running maximum over arrival order is computed without an ordered
+    pass through one task: records are range-partitioned on (detector,
+    broker_time, record_id) into ``partitions`` ranges of about equal row
+    counts (a burst of traffic in one instant is split like any other), each
+    range gets its running maximum from a window, and the maximum of all
+    earlier ranges comes from a table with one row per range. The decoded
+    rows and their range assignment are checkpointed, so the topic is decoded
+    once and a retried task sees the same ranges.
     """
+    spark = records.sparkSession
+    work_dir(spark)
     events = timed(decode(records, keep=["record_id", "broker_time"]), "broker_time", max_ahead_seconds)
     listed = blocked_addresses(blocklist).select("ip", F.lit(True).alias("listed"))
     events = events.join(listed, on="ip", how="left")
@@ -75,46 +72,36 @@ def late_events(
         F.when(F.col("listed"), F.lit("blacklist")),
         F.lit("counts"),
     )
-    slice_us = slice_seconds * _SECOND
     rows = events.select(
         "record_id",
         "broker_time",
         "event_time",
         F.explode(F.filter(detectors, lambda d: d.isNotNull())).alias("detector"),
-        _floor_div(F.unix_micros("broker_time"), slice_us).alias("slice"),
-    ).withColumn("block", _floor_div(F.col("slice"), block_slices))
-
-    # The compact per-detector rows feed three levels; they are written once to
-    # the checkpoint folder so the topic is scanned and decoded once, and a
-    # lost executor re-reads them instead of re-decoding the topic.
-    work_dir(records.sparkSession)
-    by_slice = rows.checkpoint(eager=True)
-    slices = by_slice.groupBy("detector", "slice").agg(
-        F.max("event_time").alias("slice_max"), F.first("block").alias("block")
+    ).checkpoint(eager=True)
+
+    n = partitions or max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    ranged = (
+        rows.repartitionByRange(n, "detector", "broker_time", "record_id")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
-    blocks = slices.groupBy("detector", "block").agg(F.max("slice_max").alias("block_max"))
-    before_block = blocks.withColumn(
-        "before_block",
-        F.max("block_max").over(Window.partitionBy("detector").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("detector", "block", "before_block")
-    before_slice = (
-        slices.withColumn(
-            "in_block",
-            F.max("slice_max").over(
-                Window.partitionBy("detector", "block").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-        )
-        .join(before_block, on=["detector", "block"])
-        .select("detector", "slice", F.greatest("in_block", "before_block").alias("before_slice"))
+    # At most one row per (detector, range): bounded by 3 * n, so it is broadcast.
+    parts = ranged.groupBy("detector", "part").agg(F.max("event_time").alias("part_max"))
+    before = parts.select(
+        "detector",
+        "part",
+        F.max("part_max")
+        .over(Window.partitionBy("detector").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("before_part"),
     )
-    in_slice = F.max("event_time").over(
-        Window.partitionBy("detector", "slice").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_part = F.max("event_time").over(
+        Window.partitionBy("detector", "part").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    seen = by_slice.withColumn("in_slice", in_slice).join(before_slice, on=["detector", "slice"])
+    seen = ranged.withColumn("in_part", in_part).join(F.broadcast(before), on=["detector", "part"])
     window_us = window_seconds * _SECOND
     et = F.unix_micros("event_time")
     window_end = window_start_micros(et, window_us) + window_us
-    watermark = F.unix_micros(F.greatest("in_slice", "before_slice")) - delay_seconds * _SECOND
+    watermark = F.unix_micros(F.greatest("in_part", "before_part")) - delay_seconds * _SECOND
     out = seen.select("record_id", "detector", "event_time", (watermark - window_end).alias("lateness_us"))
     return out.where(F.col("lateness_us") >= 0)
 

@@ -50,8 +50,8 @@ def test_late_events_match_brute_force(spark):
         items.append((payload(ip=rng.choice(["a", "b", "10.66.66.6"]), action=rng.choice(["login_fail", "login_ok"]), ts=broker - lag), broker))
     listed = {"10.66.66.6"}
     blocklist = spark.createDataFrame([("10.66.66.6", "x")], "ip string, list_name string")
-    # Small slices and blocks so that all three levels of the running maximum are used.
-    out = topic_stats.late_events(topic(spark, items), blocklist, slice_seconds=2, block_slices=5)
+    # Several ranges so that the maximum of earlier ranges is used.
+    out = topic_stats.late_events(topic(spark, items), blocklist, partitions=7)
     got = {(r.record_id, r.detector) for r in out.collect()}
     assert got == _brute_late(items, listed)
     assert out.where(F.col("lateness_us") < 0).count() == 0

@@ -164,7 +164,9 @@ class Pipeline:
         )
         def alert_sink(name: str):
             if self.upsert:
-                return UpsertSink(lay.upserts, ["window_start", "ip", "rule"], ALERT_COLUMNS)
+                # One folder per query: two queries merging into the same
+                # partitions at once would overwrite each other's rows.
+                return UpsertSink(f"{lay.upserts}/query={name}", ["window_start", "ip", "rule"], ALERT_COLUMNS)
             return ChangelogSink(name, **alert_sink_args)
 
         if self.burst:

@@ -50,6 +50,3 @@ INT32_MAX = 2**31 - 1
 
 ALERT_COLUMNS = ["window_start", "window_end", "ip", "rule", "count", "severity"]
 COUNT_COLUMNS = ["window_start", "window_end", "action", "count"]
-
-# Kafka source/sink column layout; the offline topic dump uses the same names.
-TOPIC_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]

@@ -1,4 +1,4 @@
-"""Small hand-built inputs for unit tests."""
+"""Small hand-built inputs for unit tests; every address and event in them is made up."""
 
 from __future__ import annotations
 

@@ -1,7 +1,5 @@
 """Dashboard panels: inclusive ranges, empty ranges, ordering, severity orders and bands."""
 
-from pyspark.sql import functions as F
-
 from authwatch.operators import dashboard as panels
 from tests.rows import BASE, alerts, counts, utc
 

@@ -24,6 +24,7 @@ def test_fractional_seconds_and_truncation(spark):
 
 
 def test_not_an_object_gives_nulls(spark):
+    # Broken payloads made up for the test.
     for raw in [b"not json", b"", b'[{"ip": "a", "ts": 1.5}]', b'{"ip": "a", "ts": 1', None, b'{"ip": "a\t", "ts": 1.5}']:
         r = _decode_one(spark, raw)
         assert (r.ip, r.action, r.port, r.ts, r.us) == (None, None, None, None, None), raw

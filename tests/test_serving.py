@@ -52,3 +52,23 @@ def test_seed_reload_twice_keeps_counts(spark, tmp_path):
     }
     loaded = spark.read.parquet(str(tmp_path / "t" / "alerts"))
     assert loaded.where(F.col("created_at").isNull()).count() == 0
+
+
+def test_changelog_sink_retry_changes_nothing(spark, tmp_path):
+    from authwatch.functions.schema import ALERT_COLUMNS
+    from authwatch.streaming.sinks import ChangelogSink
+
+    rows = [
+        (utc(BASE), utc(BASE + 30), "a", "failed_login_burst", 6, "medium"),
+        (utc(BASE), utc(BASE + 30), None, "failed_login_burst", 7, "medium"),
+    ]
+    batch = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, ip string, rule string, count long, severity string")
+    table, rejected, reports = (str(tmp_path / n) for n in ("alerts", "rejected", "reports"))
+    sink = ChangelogSink("burst", table, ALERT_COLUMNS, serving.conform_alerts, rejected, reports)
+    sink(batch, 4)
+    sink(batch, 4)  # the same batch id again, as after a failure
+    sink(batch.limit(0), 5)
+    assert [(r.ip, r["count"]) for r in spark.read.parquet(table).collect()] == [("a", 6)]
+    assert [r.reason for r in spark.read.parquet(rejected).collect()] == ["null_ip"]
+    report = sorted((r.batch_id, r.rows_written, r.rows_rejected, r.skipped) for r in spark.read.parquet(reports).collect())
+    assert report == [(4, 1, 1, False), (5, 0, 0, True)]

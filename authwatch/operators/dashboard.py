@@ -82,13 +82,16 @@ def top_ips(alerts: DataFrame, start=None, end=None, k: int = 20, severity_order
     a merge (``TakeOrderedAndProject``), not a global sort.
     """
     rows = alerts_in_range(alerts, start, end)
+    # Count per (ip, rule, severity) first: fixed-width buffers, so Spark hashes
+    # it; the string maximum then runs over a few rows per (ip, rule).
+    per_severity = rows.groupBy("ip", "rule", "severity").agg(F.count(F.lit(1)).alias("n"))
     if severity_order == "rank":
         worst = F.max(F.struct(severity_score("severity").alias("s"), F.col("severity").alias("v")))["v"]
     elif severity_order == "lexical":
         worst = F.max("severity")
     else:
         raise ValueError(f"severity_order must be 'lexical' or 'rank', not {severity_order!r}")
-    grouped = rows.groupBy("ip", "rule").agg(F.count(F.lit(1)).alias("count"), worst.alias("max_severity"))
+    grouped = per_severity.groupBy("ip", "rule").agg(F.sum("n").alias("count"), worst.alias("max_severity"))
     return grouped.orderBy(F.desc("count"), "ip", "rule").limit(k)
 
 

@@ -228,19 +228,30 @@ WHERE coalesce(replayed, 0) <> coalesce(served, 0)
 """
 
 
-def serving_append(spark: SparkSession, tables_dir: str, table_location: str | None = None, sensor: str = "replay") -> DataFrame:
+def serving_append(
+    spark: SparkSession,
+    tables_dir: str,
+    table_location: str | None = None,
+    rejected_location: str | None = None,
+    sensor: str = "replay",
+) -> DataFrame:
     """Append alerts replayed from the archive to a copy of the alerts table.
 
     The copy is written once to ``table_location`` (a fresh work folder by
     default); new rows get ids above the table's maximum and the write time.
-    Returns the table afterwards.
+    Rows the table cannot hold (a NULL or over-long ip) go to
+    ``rejected_location`` instead. Returns the table afterwards.
     """
     target = table_location or run_dir(spark, "serving_alerts")
     read_table(spark, tables_dir, "alerts").write.mode("overwrite").parquet(target)
     alerts, _ = replay(_archive(spark, tables_dir), _blocklist(spark, tables_dir))
+    flagged = serving.conform_alerts(alerts).persist()
+    valid, rejected = serving.split(flagged)
+    rejected.write.mode("overwrite").parquet(rejected_location or f"{target}_rejected")
     columns = ["id", "sensor", *ALERT_COLUMNS, "created_at"]
-    new_rows = serving.for_table(alerts.withColumn("sensor", F.lit(sensor)), ["sensor", *ALERT_COLUMNS])
+    new_rows = serving.for_table(valid.withColumn("sensor", F.lit(sensor)), ["sensor", *ALERT_COLUMNS])
     serving.append_parquet(spark, target, new_rows, columns)
+    flagged.unpersist()
     return spark.read.parquet(target).select("id", *ALERT_COLUMNS, "created_at")
 
 

@@ -145,9 +145,14 @@ class Pipeline:
     sensor: str = "authwatch"
     trigger: dict | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
+    _spark: SparkSession | None = field(default=None, repr=False)
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         """Start the selected queries over a Kafka-shaped record stream."""
+        self._spark = raw.sparkSession
+        # Forget queries that ended earlier in this session, so that waiting
+        # for "any" termination waits for one of these.
+        self._spark.streams.resetTerminated()
         events = decoded_stream(raw)
         lay = self.layout
         cp = lay.checkpoints
@@ -206,10 +211,9 @@ class Pipeline:
 
     def await_any(self) -> None:
         """Run until any query ends; then stop the others and re-raise a failure."""
-        spark = self.queries[0].sparkSession if self.queries else None
         try:
-            if spark is not None:
-                spark.streams.awaitAnyTermination()
+            if self.queries and self._spark is not None:
+                self._spark.streams.awaitAnyTermination()
         finally:
             self.stop()
 

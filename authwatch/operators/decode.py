@@ -20,6 +20,10 @@ from authwatch.functions.schema import (
     MAX_AHEAD_SECONDS,
 )
 
+# Raw control characters inside strings (a tab-padded address) are read as
+# part of the string: such a payload is a dirty record, not a broken one.
+JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
+
 # A quoted "ts" value: Spark's JSON reader turns the strings "NaN" and
 # "Infinity" into numbers, but only a JSON number is a valid time.
 _QUOTED_TS = r'"ts"\s*:\s*"'
@@ -45,7 +49,7 @@ def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value")
     """
     keep = keep or []
     text = _payload_text(value)
-    parsed = raw.select(*keep, text.alias("_payload"), F.inline(F.array(F.from_json(text, EVENT_SCHEMA))))
+    parsed = raw.select(*keep, text.alias("_payload"), F.inline(F.array(F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))))
     ts = F.col("ts")
     non_finite = F.isnan(ts) | ts.isin(float("inf"), float("-inf"))
     ts = F.when(non_finite & F.col("_payload").rlike(_QUOTED_TS), F.lit(None).cast("double")).otherwise(ts)
@@ -63,12 +67,12 @@ def undecodable(value: str | Column = "value") -> Column:
     Spark's reader marks a record it could not fully convert in a corrupt-record
     field. When no event field survived, the payload is parsed once more with
     every field as text, which accepts any JSON value: if that fails too, the
-    payload was not a well-formed object (bad syntax, a raw control character
-    in a string, a top-level array or scalar). Only rows with no decoded field
+    payload was not a well-formed object (bad syntax, a top-level array or
+    scalar). Only rows with no decoded field
     reach the second parse.
     """
     text = _payload_text(value)
-    opts = {"columnNameOfCorruptRecord": "_bad"}
+    opts = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_bad"}
     checked = F.from_json(text, _CHECKED_SCHEMA, opts)
     as_text = F.from_json(text, _TEXT_SCHEMA, opts)
     no_field = checked["ip"].isNull() & checked["action"].isNull() & checked["port"].isNull() & checked["ts"].isNull()

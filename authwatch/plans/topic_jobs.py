@@ -13,12 +13,19 @@ from authwatch.sources.tables import read_table, spread_for_parsing
 
 # DuckDB decoding of the payload with the same rules as the Spark decoder: a
 # field of the wrong JSON type is NULL, anything but a JSON object gives NULLs.
+# DuckDB decoding of the payload with the same rules as the Spark decoder: a
+# field of the wrong JSON type is NULL, anything but a JSON object gives NULLs.
+# Raw control characters are escaped first, as the decoder reads them inside
+# strings (payloads here carry none outside strings).
 DECODED_TOPIC_SQL = """
-WITH raw AS (
+WITH text AS (
   SELECT record_id, topic_partition, broker_time, value,
-         CASE WHEN value IS NOT NULL AND json_valid(TRY(decode(value)))
-              THEN TRY(decode(value))::JSON END AS j
+         replace(replace(replace(TRY(decode(value)), chr(9), '\\t'), chr(10), '\\n'), chr(13), '\\r') AS t
   FROM topic_records
+), raw AS (
+  SELECT record_id, topic_partition, broker_time, value,
+         CASE WHEN value IS NOT NULL AND json_valid(t) THEN t::JSON END AS j
+  FROM text
 ), obj AS (
   SELECT *, j IS NOT NULL AND json_type(j) = 'OBJECT' AS is_obj FROM raw
 ), fields AS (

@@ -25,11 +25,16 @@ def test_fractional_seconds_and_truncation(spark):
 
 def test_not_an_object_gives_nulls(spark):
     # Broken payloads made up for the test.
-    for raw in [b"not json", b"", b'[{"ip": "a", "ts": 1.5}]', b'{"ip": "a", "ts": 1', None, b'{"ip": "a\t", "ts": 1.5}']:
+    for raw in [b"not json", b"", b'[{"ip": "a", "ts": 1.5}]', b'{"ip": "a", "ts": 1', None]:
         r = _decode_one(spark, raw)
         assert (r.ip, r.action, r.port, r.ts, r.us) == (None, None, None, None, None), raw
 
 
+def test_raw_control_character_stays_in_the_string(spark):
+    r = _decode_one(spark, b'{"ip": "10.0.0.12\t", "action": "connect", "port": 22, "ts": 1.5}')
+    assert (r.ip, r.action, r.ts) == ("10.0.0.12\t", "connect", 1.5)
+
+
 def test_wrong_field_types(spark):
     r = _decode_one(spark, b'{"ip": "a", "action": "x", "port": 22, "ts": "1704067200.5"}')
     assert (r.ip, r.port, r.ts, r.us) == ("a", 22, None, None)

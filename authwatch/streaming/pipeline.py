@@ -28,7 +28,7 @@ from authwatch.operators import detect, serving
 from authwatch.operators.changelog import latest
 from authwatch.session import path_exists
 from authwatch.sources.topic import read_topic
-from authwatch.streaming.sinks import ChangelogSink, UpsertSink
+from authwatch.streaming.sinks import ChangelogSink, UpsertSink, jdbc_writer
 
 
 def decoded_stream(raw: DataFrame) -> DataFrame:
@@ -142,6 +142,8 @@ class Pipeline:
     counts: bool = True
     upsert: bool = False
     reports: bool = False
+    jdbc_url: str | None = None
+    jdbc_properties: dict[str, str] | None = None
     sensor: str = "authwatch"
     trigger: dict | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
@@ -159,6 +161,11 @@ class Pipeline:
         started = []
         if self.archive:
             started.append(start_archive(events, lay.archive, f"{cp}/archive", self.trigger))
+        alert_writer = count_writer = None
+        if self.jdbc_url:
+            # The database tables hold the serving columns; it fills id and created_at.
+            alert_writer = jdbc_writer(self.jdbc_url, "alerts", ALERT_COLUMNS, self.jdbc_properties)
+            count_writer = jdbc_writer(self.jdbc_url, "event_counts", COUNT_COLUMNS, self.jdbc_properties)
         alert_sink_args = dict(
             table_path=lay.alerts,
             columns=ALERT_COLUMNS,
@@ -166,6 +173,7 @@ class Pipeline:
             rejected_path=f"{lay.rejected}/alerts",
             report_path=lay.reports if self.reports else None,
             sensor=self.sensor,
+            writer=alert_writer,
         )
         def alert_sink(name: str):
             if self.upsert:
@@ -193,6 +201,7 @@ class Pipeline:
                 rejected_path=f"{lay.rejected}/event_counts",
                 report_path=lay.reports if self.reports else None,
                 sensor=self.sensor,
+                writer=count_writer,
             )
             started.append(start_batches("counts", counts_stream(events), sink, f"{cp}/counts", self.trigger))
         self.queries = started
@@ -226,9 +235,18 @@ def run_live(
     layout: Layout,
     starting: str = "latest",
     trigger: dict | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict[str, str] | None = None,
 ) -> None:
-    """The whole live job on a Kafka topic; returns when any query stops or fails."""
-    pipeline = Pipeline(layout=layout, blocklist=blocklist, trigger=trigger)
+    """The whole live job on a Kafka topic; returns when any query stops or fails.
+
+    With ``jdbc_url`` the alert and count updates are appended to the database
+    tables ``alerts`` and ``event_counts``; otherwise to Parquet folders of the
+    layout.
+    """
+    pipeline = Pipeline(
+        layout=layout, blocklist=blocklist, trigger=trigger, jdbc_url=jdbc_url, jdbc_properties=jdbc_properties
+    )
     pipeline.start(read_topic(spark, servers, topic, starting=starting))
     pipeline.await_any()
 

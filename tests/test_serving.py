@@ -72,3 +72,16 @@ def test_changelog_sink_retry_changes_nothing(spark, tmp_path):
     assert [r.reason for r in spark.read.parquet(rejected).collect()] == ["null_ip"]
     report = sorted((r.batch_id, r.rows_written, r.rows_rejected, r.skipped) for r in spark.read.parquet(reports).collect())
     assert report == [(4, 1, 1, False), (5, 0, 0, True)]
+
+
+def test_changelog_sink_hands_rows_to_a_writer(spark, tmp_path):
+    from authwatch.functions.schema import ALERT_COLUMNS
+    from authwatch.streaming.sinks import ChangelogSink
+
+    written = []
+    rows = [(utc(BASE), utc(BASE + 30), "a", "failed_login_burst", 6, "medium")]
+    batch = spark.createDataFrame(rows, "window_start timestamp, window_end timestamp, ip string, rule string, count long, severity string")
+    sink = ChangelogSink("burst", str(tmp_path / "unused"), ALERT_COLUMNS, serving.conform_alerts,
+                         writer=lambda df, bid: written.append((bid, [tuple(r) for r in df.select("ip", "count").collect()])))
+    sink(batch, 7)
+    assert written == [(7, [("a", 6)])]

@@ -106,11 +106,12 @@ def write_by_date(archive: DataFrame, path: str, mode: str = "overwrite") -> Non
     busy day, or a mass of rows without a time, spreads over several tasks and
     files while each task writes few dates. The row id only breaks ties: it is
     unique per row and fixed by the input splits, so a retried task sees the
-    same boundaries.
+    same boundaries. Each file is sorted by event time, so Parquet row-group
+    statistics let a replay of part of a day skip the rest.
     """
     dated = arch.with_event_date(archive).withColumn("_row", F.monotonically_increasing_id())
-    ranged = dated.repartitionByRange("event_date", "event_time", "_row").drop("_row")
-    ranged.write.mode(mode).partitionBy("event_date").parquet(path)
+    ranged = dated.repartitionByRange("event_date", "event_time", "_row").sortWithinPartitions("event_date", "event_time")
+    ranged.drop("_row").write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def archive_by_date(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

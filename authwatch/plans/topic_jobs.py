@@ -214,7 +214,7 @@ FROM c
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payloads stored more than once in the topic (producer retries)."""
-    return topic_stats.duplicate_records(_records(spark, tables_dir))
+    return topic_stats.duplicate_records(read_table(spark, tables_dir, "topic_records"))
 
 
 DUPLICATE_RECORDS_SQL = """

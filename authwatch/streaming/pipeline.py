@@ -151,6 +151,8 @@ class Pipeline:
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         """Start the selected queries over a Kafka-shaped record stream."""
+        if self.blacklist and self.blocklist is None:
+            raise ValueError("the blocklist detector needs a blocklist")
         self._spark = raw.sparkSession
         # Forget queries that ended earlier in this session, so that waiting
         # for "any" termination waits for one of these.
@@ -175,6 +177,7 @@ class Pipeline:
             sensor=self.sensor,
             writer=alert_writer,
         )
+
         def alert_sink(name: str):
             if self.upsert:
                 # One folder per query: two queries merging into the same
@@ -185,8 +188,6 @@ class Pipeline:
         if self.burst:
             started.append(start_batches("burst", burst_stream(events), alert_sink("burst"), f"{cp}/burst", self.trigger))
         if self.blacklist:
-            if self.blocklist is None:
-                raise ValueError("the blocklist detector needs a blocklist")
             started.append(
                 start_batches(
                     "blacklist", blacklist_stream(events, self.blocklist), alert_sink("blacklist"), f"{cp}/blacklist", self.trigger

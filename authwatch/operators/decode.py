@@ -68,8 +68,7 @@ def undecodable(value: str | Column = "value") -> Column:
     field. When no event field survived, the payload is parsed once more with
     every field as text, which accepts any JSON value: if that fails too, the
     payload was not a well-formed object (bad syntax, a top-level array or
-    scalar). Only rows with no decoded field
-    reach the second parse.
+    scalar). Only rows with no decoded field reach the second parse.
     """
     text = _payload_text(value)
     opts = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_bad"}

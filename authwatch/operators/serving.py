@@ -109,11 +109,26 @@ def reload_jdbc(rows: DataFrame, url: str, table: str, properties: dict[str, str
     rows.write.mode("overwrite").option("truncate", "true").jdbc(url, table, properties=properties or {})
 
 
-def reload_parquet(rows: DataFrame, table_path: str) -> None:
-    """Replace a Parquet serving table's contents in one overwrite.
+def create_table(spark: SparkSession, name: str, like: DataFrame, location: str | None = None) -> None:
+    """Create a catalog table with ``like``'s columns unless it exists.
+
+    With ``location`` the table's files live there (an external table).
+    """
+    if spark.catalog.tableExists(name):
+        return
+    writer = like.limit(0).write.format("parquet")
+    if location:
+        writer = writer.option("path", location)
+    writer.saveAsTable(name)
+
+
+def reload_table(rows: DataFrame, name: str) -> None:
+    """Replace a catalog table's rows in one ``INSERT OVERWRITE``; the table definition stays.
 
     ``created_at`` left NULL is filled with the load time; repeated rows stay.
+    Columns are matched to the table by name.
     """
+    spark = rows.sparkSession
     if "created_at" in rows.columns:
         rows = rows.withColumn("created_at", F.coalesce(F.col("created_at"), F.current_timestamp()))
-    rows.write.mode("overwrite").parquet(table_path)
+    rows.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)

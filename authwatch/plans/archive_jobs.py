@@ -99,7 +99,7 @@ GROUP BY 1, 2, 3 HAVING count(*) > 5
 """
 
 
-def write_by_date(archive: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_by_date(archive: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the archive as Parquet partitioned by ``event_date``.
 
     Rows are range-partitioned on (event_date, event_time, row id) first, so a
@@ -244,11 +244,11 @@ def serving_append(
     ``rejected_location`` instead. Returns the table afterwards.
     """
     target = table_location or run_dir(spark, "serving_alerts")
-    read_table(spark, tables_dir, "alerts").write.mode("overwrite").parquet(target)
+    read_table(spark, tables_dir, "alerts").write.mode("errorifexists").parquet(target)
     alerts, _ = replay(_archive(spark, tables_dir), _blocklist(spark, tables_dir))
     flagged = serving.conform_alerts(alerts).persist()
     valid, rejected = serving.split(flagged)
-    rejected.write.mode("overwrite").parquet(rejected_location or f"{target}_rejected")
+    rejected.write.mode("errorifexists").parquet(rejected_location or f"{target}_rejected")
     columns = ["id", "sensor", *ALERT_COLUMNS, "created_at"]
     new_rows = serving.for_table(valid.withColumn("sensor", F.lit(sensor)), ["sensor", *ALERT_COLUMNS])
     serving.append_parquet(spark, target, new_rows, columns)

@@ -120,18 +120,34 @@ FROM c GROUP BY ip, rule
 """
 
 
-def reload_tables(spark: SparkSession, alerts: DataFrame, counts: DataFrame, location: str) -> DataFrame:
-    """Replace both Parquet serving tables under ``location`` and report their row counts."""
-    serving.reload_parquet(alerts, f"{location}/alerts")
-    serving.reload_parquet(counts, f"{location}/event_counts")
-    return table_counts(spark.read.parquet(f"{location}/alerts"), spark.read.parquet(f"{location}/event_counts"))
-
-
-def seed_reload_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Bulk reload both serving tables from the given tables' rows, twice, and report counts."""
-    target = location or run_dir(spark, "serving_tables")
-    reload_tables(spark, _alerts(spark, tables_dir), _counts(spark, tables_dir), target)
-    return reload_tables(spark, _alerts(spark, tables_dir), _counts(spark, tables_dir), target)
+def reload_tables(spark: SparkSession, alerts: DataFrame, counts: DataFrame, alerts_table: str, counts_table: str) -> DataFrame:
+    """Replace both serving tables' rows (each in one overwrite) and report their row counts."""
+    serving.reload_table(alerts, alerts_table)
+    serving.reload_table(counts, counts_table)
+    return table_counts(spark.table(alerts_table), spark.table(counts_table))
+
+
+def seed_reload_job(
+    spark: SparkSession,
+    tables_dir: str,
+    alerts_table: str | None = None,
+    counts_table: str | None = None,
+) -> DataFrame:
+    """Bulk reload both serving tables from the given tables' rows, twice, and report counts.
+
+    Without table names, a fresh pair of tables is created for this run under
+    the work folder; the second load shows that reloading replaces rather than
+    adds.
+    """
+    alerts, counts = _alerts(spark, tables_dir), _counts(spark, tables_dir)
+    if alerts_table is None or counts_table is None:
+        root = run_dir(spark, "serving_tables")
+        suffix = root.rsplit("-", 1)[-1]
+        alerts_table, counts_table = f"serving_alerts_{suffix}", f"serving_event_counts_{suffix}"
+        serving.create_table(spark, alerts_table, alerts, f"{root}/alerts")
+        serving.create_table(spark, counts_table, counts, f"{root}/event_counts")
+    reload_tables(spark, alerts, counts, alerts_table, counts_table)
+    return reload_tables(spark, alerts, counts, alerts_table, counts_table)
 
 
 SEED_RELOAD_SQL = """

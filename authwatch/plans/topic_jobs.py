@@ -72,7 +72,7 @@ def decode_quarantine(spark: SparkSession, tables_dir: str, output_path: str | N
     flagged = dec.quarantine(_records(spark, tables_dir))
     target = output_path or run_dir(spark, "quarantine")
     split = flagged.withColumn("value", F.when(F.col("quarantined"), F.col("value")))
-    split.write.mode("overwrite").partitionBy("quarantined").parquet(target)
+    split.write.mode("errorifexists").partitionBy("quarantined").parquet(target)
     back = spark.read.parquet(target)
     return back.select("record_id", "ip", "action", "event_time", F.col("quarantined").cast("boolean").alias("quarantined"), "reason")
 

@@ -45,13 +45,21 @@ def test_serving_append_adds_fresh_rows(spark, tmp_path):
 
 def test_seed_reload_twice_keeps_counts(spark, tmp_path):
     folder = tables("sf0.001")
-    rows = {r.table_name: r.n_rows for r in serving_jobs.seed_reload_job(spark, folder, location=str(tmp_path / "t")).collect()}
+    rows = {r.table_name: r.n_rows for r in serving_jobs.seed_reload_job(spark, folder).collect()}
     assert rows == {
         "alerts": spark.read.parquet(f"{folder}/alerts.parquet").count(),
         "event_counts": spark.read.parquet(f"{folder}/event_counts.parquet").count(),
     }
-    loaded = spark.read.parquet(str(tmp_path / "t" / "alerts"))
-    assert loaded.where(F.col("created_at").isNull()).count() == 0
+
+
+def test_reload_replaces_rows_and_keeps_the_definition(spark, tmp_path):
+    a = spark.createDataFrame([(1, "x", None), (2, "y", None)], "id long, ip string, created_at timestamp")
+    serving.create_table(spark, "reload_probe", a, str(tmp_path / "probe"))
+    serving.reload_table(a, "reload_probe")
+    serving.reload_table(a.where("id = 2").select("created_at", "ip", "id"), "reload_probe")
+    rows = spark.table("reload_probe").collect()
+    assert [(r.id, r.ip) for r in rows] == [(2, "y")] and rows[0].created_at is not None
+    assert spark.table("reload_probe").columns == ["id", "ip", "created_at"]
 
 
 def test_changelog_sink_retry_changes_nothing(spark, tmp_path):

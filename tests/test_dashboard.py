@@ -121,3 +121,16 @@ def test_range_reaches_the_scan(spark, tmp_path):
 def test_table_counts(spark):
     rows = panels.table_counts(_alerts(spark), _counts(spark)).collect()
     assert sorted(tuple(r) for r in rows) == [("alerts", 8), ("event_counts", 5)]
+
+
+def test_refresh_returns_every_panel_for_one_range(spark):
+    a, c = _alerts(spark), _counts(spark)
+    panels_ = panels.dashboard_refresh(a, c, START, END)
+    assert set(panels_) == {
+        "kpis", "alerts_over_time", "events_over_time", "alerts_by_severity", "volume_by_action",
+        "severity_share", "action_share", "top_ips", "recent_alerts",
+    }
+    k = panels_["kpis"].first()
+    assert k.total_alerts == panels.total_alerts(a, START, END).first()[0] == 5
+    assert k.total_events == panels.total_events(c, START, END).first()[0] == 20
+    assert sum(r["count"] for r in panels_["alerts_by_severity"].collect()) == k.total_alerts

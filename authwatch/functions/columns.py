@@ -39,6 +39,16 @@ def to_micros(value: str | dt.datetime | dt.date | int | None) -> int | None:
     return (delta.days * 86_400 + delta.seconds) * _MICROS + delta.microseconds
 
 
+def trailing_range(end, hours: float = 1.0) -> tuple[dt.datetime, dt.datetime]:
+    """The ``hours`` ending at ``end`` as (start, end), both UTC; the dashboard's default is
+    the last hour. Pass the end explicitly (for example the refresh time) so that
+    a result never depends on when it happens to run."""
+    end_us = to_micros(end)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    stop = epoch + dt.timedelta(microseconds=end_us)
+    return stop - dt.timedelta(hours=hours), stop
+
+
 def ts_literal(value) -> Column:
     """A timestamp literal for a range bound, independent of the session zone."""
     return F.timestamp_micros(F.lit(to_micros(value)))

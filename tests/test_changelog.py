@@ -1,5 +1,9 @@
 """Collapsing appended changelogs and removing retried inserts."""
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from authwatch.functions.columns import trailing_range
 from authwatch.operators import changelog
 from tests.rows import alerts, counts
 
@@ -47,3 +51,38 @@ def test_dedup_keeps_first_insert(spark):
         ],
     )
     assert sorted(r.id for r in changelog.dedup_retries(a).collect()) == [1, 3, 4]
+
+
+row = st.tuples(
+    st.integers(1, 10_000),
+    st.sampled_from(["s1", "s2"]),
+    st.sampled_from([0, 30, 60]),
+    st.sampled_from(["a", "b"]),
+    st.sampled_from(["r1", "r2"]),
+    st.integers(1, 20),
+    st.sampled_from(["medium", "high"]),
+    st.one_of(st.none(), st.integers(0, 100)),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(row, min_size=1, max_size=30, unique_by=lambda r: r[0]))
+def test_latest_matches_a_sort_and_is_idempotent(spark, rows):
+    a = alerts(spark, rows)
+    got = {(r.sensor, r.ip, r.rule, r.window_start, r["count"], r.severity) for r in changelog.latest_alerts(a).collect()}
+    # Brute force: best row per key by (count, created_at with NULL oldest, id).
+    best = {}
+    for i, s, w, ip, rule, c, sev, ca in rows:
+        key = (s, w, ip, rule)
+        rank = (c, -1 if ca is None else ca, i)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, (s, ip, rule, w, c, sev))
+    want = {(s, ip, rule, w, c, sev) for _, (s, ip, rule, w, c, sev) in best.values()}
+    assert {(s, ip, rule, int(ws.timestamp()) - 1704067200, c, sev) for s, ip, rule, ws, c, sev in got} == want
+    once = changelog.dedup_retries(a)
+    assert changelog.dedup_retries(once).count() == once.count()
+
+
+def test_trailing_range():
+    start, end = trailing_range("2026-02-10 12:00:00")
+    assert (end - start).total_seconds() == 3600 and end.hour == 12 and end.tzinfo is not None

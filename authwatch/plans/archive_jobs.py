@@ -90,8 +90,8 @@ def burst_alerts_one_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BURST_ALERTS_ONE_MINUTE_SQL = """
-SELECT time_bucket(INTERVAL 60 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 60 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') + INTERVAL 60 SECOND AS window_end,
+SELECT time_bucket(INTERVAL 60 SECOND, event_time) AS window_start,
+       time_bucket(INTERVAL 60 SECOND, event_time) + INTERVAL 60 SECOND AS window_end,
        ip, 'failed_login_burst' AS rule, count(*) AS count,
        CASE WHEN count(*) > 10 THEN 'high' ELSE 'medium' END AS severity
 FROM event_archive WHERE action = 'login_fail' AND event_time IS NOT NULL
@@ -122,7 +122,7 @@ def archive_by_date(spark: SparkSession, tables_dir: str, output_path: str | Non
 
 
 ARCHIVE_BY_DATE_SQL = """
-SELECT *, CAST(CAST(event_time AS TIMESTAMP) AS DATE) AS event_date FROM event_archive
+SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date FROM event_archive
 """
 
 
@@ -169,7 +169,7 @@ def archive_replay_job(spark: SparkSession, tables_dir: str, start=None, end=Non
 
 ARCHIVE_REPLAY_SQL = """
 WITH ev AS (
-  SELECT *, time_bucket(INTERVAL 30 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS ws
+  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) AS ws
   FROM event_archive WHERE event_time IS NOT NULL
 )
 SELECT ws AS window_start, ws + INTERVAL 30 SECOND AS window_end, ip, 'failed_login_burst' AS rule,
@@ -212,14 +212,14 @@ def counts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 COUNTS_RECONCILE_SQL = """
 WITH replayed AS (
-  SELECT time_bucket(INTERVAL 30 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS window_start,
+  SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
          action, count(*) AS replayed
   FROM event_archive WHERE event_time IS NOT NULL AND action IS NOT NULL GROUP BY 1, 2
 ), finals AS (
   SELECT sensor, window_start, action, max(count) AS count FROM event_counts
   WHERE window_end - window_start = INTERVAL 30 SECOND GROUP BY 1, 2, 3
 ), served AS (
-  SELECT CAST(window_start AS TIMESTAMP) AS window_start, action, CAST(sum(count) AS BIGINT) AS served
+  SELECT window_start, action, CAST(sum(count) AS BIGINT) AS served
   FROM finals WHERE action IS NOT NULL GROUP BY 1, 2
 )
 SELECT window_start, action, coalesce(replayed, 0) AS replayed, coalesce(served, 0) AS served,
@@ -263,7 +263,7 @@ def alerts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ALERTS_RECONCILE_SQL = """
 WITH ev AS (
-  SELECT *, time_bucket(INTERVAL 30 SECOND, CAST(event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS ws
+  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) AS ws
   FROM event_archive WHERE event_time IS NOT NULL AND ip IS NOT NULL
 ), replayed AS (
   SELECT ws AS window_start, ip, 'failed_login_burst' AS rule, count(*) AS replayed
@@ -271,7 +271,7 @@ WITH ev AS (
   UNION ALL
   SELECT ws, ip, 'blacklisted_ip', count(*) FROM ev WHERE ip IN (SELECT ip FROM blocked_ips) GROUP BY ws, ip
 ), finals AS (
-  SELECT sensor, CAST(window_start AS TIMESTAMP) AS window_start, ip, rule, max(count) AS c FROM alerts
+  SELECT sensor, window_start, ip, rule, max(count) AS c FROM alerts
   WHERE window_end - window_start = INTERVAL 30 SECOND GROUP BY 1, 2, 3, 4
 ), served AS (
   SELECT window_start, ip, rule, CAST(sum(c) AS BIGINT) AS served FROM finals GROUP BY 1, 2, 3

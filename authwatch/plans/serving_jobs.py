@@ -88,7 +88,7 @@ def hourly_action_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HOURLY_ACTION_ROLLUP_SQL = """
-SELECT time_bucket(INTERVAL 1 HOUR, CAST(window_start AS TIMESTAMP), TIMESTAMP '1970-01-01') AS hour_start,
+SELECT time_bucket(INTERVAL 1 HOUR, window_start) AS hour_start,
        action, CAST(sum(c) AS BIGINT) AS total
 FROM (SELECT window_start, action, max(count) AS c FROM event_counts
       WHERE window_end - window_start = INTERVAL 30 SECOND GROUP BY sensor, window_start, action)
@@ -102,7 +102,7 @@ def daily_alert_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DAILY_ALERT_TREND_SQL = """
 WITH c AS (""" + LATEST_ALERTS_SQL + """)
-SELECT CAST(CAST(window_start AS TIMESTAMP) AS DATE) AS day, rule, severity, count(*) AS n_alerts,
+SELECT CAST(timezone('UTC', window_start) AS DATE) AS day, rule, severity, count(*) AS n_alerts,
        count(DISTINCT ip) AS n_ips, max(count) AS max_count
 FROM c GROUP BY 1, 2, 3
 """

@@ -40,7 +40,7 @@ WITH text AS (
   FROM obj
 ), decoded AS (
   SELECT *, CASE WHEN ts IS NOT NULL AND NOT isnan(ts) AND abs(ts) < 9.2e12
-                 THEN make_timestamp(CAST(trunc(ts * 1000000) AS BIGINT)) END AS event_time
+                 THEN timezone('UTC', make_timestamp(CAST(trunc(ts * 1000000) AS BIGINT))) END AS event_time
   FROM fields
 )
 """
@@ -100,8 +100,8 @@ def action_counts(spark: SparkSession, tables_dir: str, window: str = "30 second
 
 
 ACTION_COUNTS_SQL = DECODED_TOPIC_SQL + """
-SELECT time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND AS window_end,
+SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
+       time_bucket(INTERVAL 30 SECOND, event_time) + INTERVAL 30 SECOND AS window_end,
        action, count(*) AS count
 FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL
 """
@@ -117,8 +117,8 @@ def burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BURST_ALERTS_SQL = DECODED_TOPIC_SQL + """
-SELECT time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND AS window_end,
+SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
+       time_bucket(INTERVAL 30 SECOND, event_time) + INTERVAL 30 SECOND AS window_end,
        ip, 'failed_login_burst' AS rule, count(*) AS count,
        CASE WHEN count(*) > 10 THEN 'high' ELSE 'medium' END AS severity
 FROM decoded WHERE action = 'login_fail' AND event_time IS NOT NULL
@@ -132,8 +132,8 @@ def blacklist_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 BLACKLIST_ALERTS_SQL = DECODED_TOPIC_SQL + """
-SELECT time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start,
-       time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') + INTERVAL 30 SECOND AS window_end,
+SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
+       time_bucket(INTERVAL 30 SECOND, event_time) + INTERVAL 30 SECOND AS window_end,
        ip, 'blacklisted_ip' AS rule, count(*) AS count, 'high' AS severity
 FROM decoded WHERE event_time IS NOT NULL AND ip IN (SELECT ip FROM blocked_ips)
 GROUP BY 1, 2, 3
@@ -147,7 +147,7 @@ def all_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ALL_ALERTS_SQL = DECODED_TOPIC_SQL + """
 , ev AS (
-  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS ws FROM decoded
+  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) AS ws FROM decoded
   WHERE event_time IS NOT NULL
 )
 SELECT ws AS window_start, ws + INTERVAL 30 SECOND AS window_end, ip, 'failed_login_burst' AS rule,
@@ -166,7 +166,7 @@ def burst_blacklist_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 BURST_BLACKLIST_OVERLAP_SQL = DECODED_TOPIC_SQL + """
 , ev AS (
-  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS ws FROM decoded
+  SELECT *, time_bucket(INTERVAL 30 SECOND, event_time) AS ws FROM decoded
   WHERE event_time IS NOT NULL
 ), b AS (
   SELECT ws, ip, count(*) AS burst_count FROM ev WHERE action = 'login_fail' GROUP BY ALL HAVING count(*) > 5
@@ -185,7 +185,7 @@ def conform_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CONFORM_ALERTS_SQL = DECODED_TOPIC_SQL + """
 , b AS (
-  SELECT time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start, ip, count(*) AS count
+  SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start, ip, count(*) AS count
   FROM decoded WHERE action = 'login_fail' AND event_time IS NOT NULL GROUP BY ALL HAVING count(*) > 5
 )
 SELECT window_start, ip, count, CASE WHEN count > 10 THEN 'high' ELSE 'medium' END AS severity,
@@ -202,7 +202,7 @@ def conform_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CONFORM_EVENT_COUNTS_SQL = DECODED_TOPIC_SQL + """
 , c AS (
-  SELECT time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01') AS window_start, action, count(*) AS count
+  SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start, action, count(*) AS count
   FROM decoded WHERE event_time IS NOT NULL GROUP BY ALL
 )
 SELECT window_start, window_start + INTERVAL 30 SECOND AS window_end, action, count,
@@ -260,7 +260,7 @@ LATE_EVENTS_SQL = DECODED_TOPIC_SQL + """
 ), judged AS (
   SELECT record_id, detector, event_time,
          epoch_us(prior_max) - 30000000
-           - (epoch_us(time_bucket(INTERVAL 30 SECOND, event_time, TIMESTAMP '1970-01-01')) + 30000000) AS lateness_us
+           - (epoch_us(time_bucket(INTERVAL 30 SECOND, event_time)) + 30000000) AS lateness_us
   FROM wm WHERE prior_max IS NOT NULL
 )
 SELECT * FROM judged WHERE lateness_us >= 0

@@ -15,7 +15,8 @@ TABLES = ["topic_records", "event_archive", "alerts", "event_counts", "blocked_i
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A zone off UTC by a half hour: statements must not depend on the session zone.
+    con.execute("SET TimeZone = 'Asia/Kolkata'")
     for name in TABLES:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):

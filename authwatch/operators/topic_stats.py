@@ -77,9 +77,9 @@ def late_events(
     counts (a burst of traffic in one instant is split like any other), each
     range gets its running maximum from a window, and the maximum of all
     earlier ranges comes from a table with one row per range. The decoded
-    rows are checkpointed, so the topic is decoded once; range bounds are
-    sampled from those fixed rows with Spark's seeded sampler, so every use
-    of the ranges, and any retried task, sees the same bounds.
+    rows and their range assignment are checkpointed, so the topic is decoded
+    once and every use of the ranges, and any retried task, sees the same
+    bounds.
     """
     spark = records.sparkSession
     work_dir(spark)
@@ -99,8 +99,12 @@ def late_events(
     ).checkpoint(eager=True)
 
     n = partitions or max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    ranged = rows.repartitionByRange(n, "detector", "broker_time", "record_id").withColumn(
-        "part", F.spark_partition_id()
+    # The range bounds come from sampling; writing the assignment once keeps
+    # both uses of ``part`` (and any retried task) on the same bounds.
+    ranged = (
+        rows.repartitionByRange(n, "detector", "broker_time", "record_id")
+        .withColumn("part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     # At most one row per (detector, range): bounded by 3 * n, so it is broadcast.
     parts = ranged.groupBy("detector", "part").agg(F.max("event_time").alias("part_max"))

@@ -47,3 +47,22 @@ def test_scans_read_only_needed_columns(spark):
 def test_blocklist_join_is_broadcast_while_small(spark):
     plan = _plan(archive_jobs.blacklisted_events(spark, tables("sf0.001")))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+TOP_K = {"top_ips", "top_ips_ranked", "recent_alerts", "top_offenders"}
+
+
+def _all_jobs():
+    from tests.test_jobs_vs_sql import PAIRS
+
+    return sorted(PAIRS)
+
+
+@pytest.mark.parametrize("name", _all_jobs())
+def test_jobs_read_whole_tables(spark, name):
+    """No row caps or sampling, except where keeping the top rows is the point."""
+    from tests.test_jobs_vs_sql import PAIRS
+
+    plan = _plan(PAIRS[name][0](spark, tables("sf0.001")))
+    capped = any(node in plan for node in ["GlobalLimit", "CollectLimit", "TakeOrderedAndProject", "Sample "])
+    assert capped == (name in TOP_K)

@@ -40,8 +40,12 @@ class Words:
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts before every white space that follows something else."""
+def split_words(texts: pa.Array, wide_space: bool = True) -> Words:
+    """Cut texts before every ASCII white space that follows something else.
+
+    ``wide_space`` tells whether white space outside ASCII counts as such, so
+    that a run of both kinds is not cut.
+    """
     count = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + count + 1]
     data = texts.buffers()[2]
@@ -51,11 +55,12 @@ def split_words(texts: pa.Array) -> Words:
     space = _SPACE[raw]
     cut = space.copy()
     cut[1:] &= ~space[:-1]
-    after = np.flatnonzero(cut)
-    after = after[(after >= 2) & (raw[after - 1] >= 0x80)]
-    two = raw[after - 2].astype(np.int64) << 8 | raw[after - 1]
-    three = np.where(after >= 3, raw[after - 3].astype(np.int64), 0) << 16 | two
-    cut[after[np.isin(two, _WIDE_SPACE) | np.isin(three, _WIDE_SPACE)]] = False
+    if wide_space:
+        after = np.flatnonzero(cut)
+        after = after[(after >= 2) & (raw[after - 1] >= 0x80)]
+        two = raw[after - 2].astype(np.int64) << 8 | raw[after - 1]
+        three = np.where(after >= 3, raw[after - 3].astype(np.int64), 0) << 16 | two
+        cut[after[np.isin(two, _WIDE_SPACE) | np.isin(three, _WIDE_SPACE)]] = False
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     cut[: offsets[0]] = False
     starts = np.flatnonzero(cut)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.functions.columns import band, in_range, severity_score
@@ -106,9 +106,7 @@ def recent_alerts(alerts: DataFrame, start=None, end=None, k: int = 50) -> DataF
 
 
 def _with_share(grouped: DataFrame, value: str) -> DataFrame:
-    # The grouped frame has one row per label, so the total is a window over a
-    # handful of rows rather than a join.
-    total = F.sum(value).over(Window.partitionBy())
+    total = grouped.agg(F.sum(value)).scalar()
     return grouped.withColumn("share", F.try_divide(F.col(value).cast("double"), total.cast("double")))
 
 

@@ -22,7 +22,7 @@ from authwatch.functions.schema import (
 
 # Raw control characters inside strings (a tab-padded address) are read as
 # part of the string: such a payload is a dirty record, not a broken one.
-JSON_OPTIONS = {"allowUnquotedControlChars": "true"}
+JSON_OPTIONS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false"}
 
 # A quoted "ts" value: Spark's JSON reader turns the strings "NaN" and
 # "Infinity" into numbers, but only a JSON number is a valid time.
@@ -31,7 +31,9 @@ _QUOTED_TS = r'"ts"\s*:\s*"'
 
 def _payload_text(value: str | Column) -> Column:
     c = F.col(value) if isinstance(value, str) else value
-    return c.cast("string")
+    text = c.cast("string")
+    # The reader stops at the end of the first object; text after it makes the payload invalid.
+    return F.when(text.rlike(r"\}\s*$"), text)
 
 
 def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:

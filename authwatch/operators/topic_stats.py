@@ -15,26 +15,8 @@ _SECOND = 1_000_000
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
-    """Payloads stored more than once, with copies, first/last record and time spread.
-
-    Payloads are first grouped by a 96-bit fingerprint (xxhash64 and crc32), so
-    the wide shuffle carries 12 bytes per distinct payload instead of the
-    payload. Only records whose fingerprint repeats are read again and grouped
-    by their exact bytes, which keeps the result exact whatever the hash does.
-    """
-    present = records.where(F.col("value").isNotNull())
-    fingerprint = [F.xxhash64("value").alias("h1"), F.crc32("value").alias("h2")]
-    repeated = (
-        present.select(*fingerprint)
-        .groupBy("h1", "h2")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1)
-        .select("h1", "h2")
-    )
-    candidates = present.select("record_id", "broker_time", "value", *fingerprint).join(
-        repeated, on=["h1", "h2"], how="left_semi"
-    )
-    grouped = candidates.groupBy("value").agg(
+    """Payloads stored more than once, with copies, first/last record and time spread."""
+    grouped = records.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("record_id").alias("first_record_id"),
         F.max("record_id").alias("last_record_id"),
@@ -106,7 +88,7 @@ def late_events(
         .withColumn("part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    # At most one row per (detector, range): bounded by 3 * n, so it is broadcast.
+    # One row per (detector, range).
     parts = ranged.groupBy("detector", "part").agg(F.max("event_time").alias("part_max"))
     before = parts.select(
         "detector",
@@ -118,7 +100,7 @@ def late_events(
     in_part = F.max("event_time").over(
         Window.partitionBy("detector", "part").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
     )
-    seen = ranged.withColumn("in_part", in_part).join(F.broadcast(before), on=["detector", "part"])
+    seen = ranged.withColumn("in_part", in_part).join(before, on=["detector", "part"])
     window_us = window_seconds * _SECOND
     et = F.unix_micros("event_time")
     window_end = window_start_micros(et, window_us) + window_us

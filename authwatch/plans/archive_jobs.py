@@ -160,10 +160,13 @@ def replay(
     return alerts.select(*ALERT_COLUMNS), counts.select(*COUNT_COLUMNS)
 
 
-def archive_replay_job(spark: SparkSession, tables_dir: str, start=None, end=None, archive_path: str | None = None) -> DataFrame:
-    """Alerts recomputed from the archive (``replay`` also returns the counts)."""
+def archive_replay_job(
+    spark: SparkSession, tables_dir: str, start=None, end=None, archive_path: str | None = None, counts_path: str | None = None
+) -> DataFrame:
+    """Alerts recomputed from the archive; the per-action counts of the same range go to ``counts_path``."""
     archive = spark.read.parquet(archive_path) if archive_path else _archive(spark, tables_dir)
-    alerts, _ = replay(archive, _blocklist(spark, tables_dir), start, end)
+    alerts, counts = replay(archive, _blocklist(spark, tables_dir), start, end)
+    counts.write.mode("errorifexists").parquet(counts_path or run_dir(spark, "replayed-counts"))
     return alerts
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from authwatch.operators import dashboard as panels
+from authwatch.session import run_dir
 from authwatch.sources.tables import read_table
 
 
@@ -195,9 +196,12 @@ SELECT 'events', action, CAST(sum(count) AS BIGINT) FROM event_counts WHERE wind
 """
 
 
-def dashboard_kpis(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """All stat panels in one row (the other panels: ``operators.dashboard.dashboard_refresh``)."""
-    return panels.dashboard_kpis(_alerts(spark, tables_dir), _counts(spark, tables_dir), start, end)
+def dashboard_kpis(spark: SparkSession, tables_dir: str, start=None, end=None, output_path: str | None = None) -> DataFrame:
+    """All stat panels in one row; every panel is written to a folder of its name in ``output_path``."""
+    target = output_path or run_dir(spark, "dashboard")
+    for name, panel in panels.dashboard_refresh(_alerts(spark, tables_dir), _counts(spark, tables_dir), start, end).items():
+        panel.write.mode("errorifexists").parquet(f"{target}/{name}")
+    return spark.read.parquet(f"{target}/kpis")
 
 
 DASHBOARD_KPIS_SQL = """

@@ -177,10 +177,21 @@ SELECT b.ws AS window_start, b.ip, burst_count, blacklist_count FROM b JOIN l US
 """
 
 
-def conform_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Burst alerts flagged against the alerts table's column rules."""
+def _sorted_out(flagged: DataFrame, target: str) -> DataFrame:
+    """Write flagged rows once, valid and rejected ones to folders of their own, and read them back."""
+    flagged.write.mode("errorifexists").partitionBy("valid").parquet(target)
+    back = flagged.sparkSession.read.parquet(target)
+    return back.withColumn("valid", F.col("valid").cast("boolean")).select(*flagged.columns)
+
+
+def conform_alerts(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Burst alerts checked against the alerts table's column rules.
+
+    Rows the table can hold go to ``valid=true`` under the output folder, the
+    others with their reason to ``valid=false``; all are returned.
+    """
     flagged = serving.conform_alerts(detect.burst_alerts(_events(spark, tables_dir)))
-    return flagged.select("window_start", "ip", "count", "severity", "valid", "reason")
+    return _sorted_out(flagged, output_path or run_dir(spark, "alerts")).select("window_start", "ip", "count", "severity", "valid", "reason")
 
 
 CONFORM_ALERTS_SQL = DECODED_TOPIC_SQL + """
@@ -195,9 +206,13 @@ FROM b
 """
 
 
-def conform_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-action window counts flagged against the event_counts table's rules."""
-    return serving.conform_event_counts(detect.action_counts(_events(spark, tables_dir)))
+def conform_event_counts(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Per-action window counts checked against the event_counts table's rules.
+
+    Written as ``conform_alerts`` does.
+    """
+    flagged = serving.conform_event_counts(detect.action_counts(_events(spark, tables_dir)))
+    return _sorted_out(flagged, output_path or run_dir(spark, "event-counts"))
 
 
 CONFORM_EVENT_COUNTS_SQL = DECODED_TOPIC_SQL + """

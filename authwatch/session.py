@@ -8,6 +8,7 @@ when it is unset (a local test session) is a fresh folder created and set.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -36,6 +37,8 @@ def work_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", sc.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="authwatch-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")

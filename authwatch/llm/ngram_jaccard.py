@@ -46,20 +46,21 @@ def _least_overlap(size: int) -> int:
 def _with_prefixes(docs: DataFrame) -> DataFrame:
     """Per document: set size, and for possible members of a link the set, its key and its prefix."""
 
-    def chosen(table: pa.Table, texts: list[np.ndarray], counts) -> pa.Table:
-        sets = [np.unique(one) for one in texts]
-        keys, members, prefixes = [], [], []
-        for one in sets:
-            count = counts(one)
-            first = np.lexsort((one, count))[: len(one) - _least_overlap(len(one)) + 1]
-            shared = one[first[count[first] > 1]]
-            keys.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest() if len(shared) else None)
-            members.append(one.tobytes() if len(shared) else None)
-            prefixes.append(shared.view(np.int64) if len(shared) else None)
+    def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+        sizes, keys, members, prefixes = [], [], [], []
+        for text, count in zip(texts, counts):
+            one, first = np.unique(text, return_index=True)
+            count, spare = count[first], len(one) - _least_overlap(len(one))
+            possible = len(one) > 0 and np.count_nonzero(count == 1) <= spare
+            sizes.append(len(one))
+            keys.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest() if possible else None)
+            members.append(one.tobytes() if possible else None)
+            rarest = np.lexsort((one, count))[: spare + 1] if possible else []
+            prefixes.append(one[rarest][count[rarest] > 1].view(np.int64) if possible else None)
         return pa.table(
             {
                 "doc_id": column(table, "doc_id"),
-                "n_shingles": pa.array([len(one) for one in sets], pa.int64()),
+                "n_shingles": pa.array(sizes, pa.int64()),
                 "id": pa.array(keys, pa.binary()),
                 "members": pa.array(members, pa.binary()),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),

@@ -18,6 +18,7 @@ an id and a text repeat their places.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -76,38 +77,47 @@ def _signature(members: np.ndarray) -> np.ndarray:
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of the stretches that can repeat, with their shingles and band keys."""
+    """Paragraphs of the stretches that can repeat, with their distinct shingles."""
 
-    def chosen(table: pa.Table, texts: list[np.ndarray], counts) -> pa.Table:
-        rows = []
-        for doc_id, text in zip(column(table, "doc_id").to_pylist(), texts):
-            for start, end in _stretches(counts(text) > 1):
+    def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+        places, ids, members = [], [], []
+        for row, (text, count) in enumerate(zip(texts, counts)):
+            for start, end in _stretches(count > 1):
                 cuts = _cuts(text[start:end])
                 for first, last in zip(cuts[:-1], cuts[1:]):
-                    members = np.unique(text[start + first : start + last])
-                    rows.append(
-                        {
-                            "doc_id": doc_id,
-                            "start_word": start + first,
-                            "n_words": last - first + SHINGLE - 1,
-                            "id": hashlib.blake2b(members.tobytes(), digest_size=16).digest(),
-                            "members": members.view(np.int64),
-                            "bands": _signature(members),
-                        }
-                    )
-        kinds = [("doc_id", pa.int64()), ("start_word", pa.int32()), ("n_words", pa.int32()), ("id", pa.binary())]
-        return pa.Table.from_pylist(rows, pa.schema([*kinds, ("members", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))]))
-
-    schema = "doc_id long, start_word int, n_words int, id binary, members array<long>, bands array<long>"
-    return with_counts(docs, chosen, schema)
+                    members.append(np.unique(text[start + first : start + last]))
+                    ids.append(hashlib.blake2b(members[-1].tobytes(), digest_size=16).digest())
+                    places.append((row, start + first, last - first + SHINGLE - 1))
+        row, start_word, n_words = np.array(places, dtype=np.int64).reshape(-1, 3).T
+        bounds = np.cumsum([0, *map(len, members)]).astype(np.int32)
+        flat = np.concatenate([np.zeros(0, np.uint64), *members]).view(np.int64)
+        return pa.table(
+            {
+                "doc_id": column(table, "doc_id").take(pa.array(row)),
+                "start_word": start_word.astype(np.int32),
+                "n_words": n_words.astype(np.int32),
+                "id": pa.array(ids, pa.binary()),
+                "members": pa.ListArray.from_arrays(bounds, flat),
+            }
+        )
+
+    return with_counts(docs, chosen, "doc_id long, start_word int, n_words int, id binary, members array<long>")
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each set's band keys."""
+    for batch in batches:
+        bands = np.concatenate([_signature(one.values.to_numpy().view(np.uint64)) for one in batch.column("members")])
+        bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * (len(bands) // batch.num_rows)
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, bands)], ["id", "members", "bands"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every place of a repeated passage: ``doc_id``, ``start_word``, ``n_words``,
     ``kept_doc_id`` (the document that keeps it) and ``removed``."""
     found = written(paragraphs(docs), "paragraphs")
-    distinct = found.groupBy("id").agg(F.any_value("members").alias("members"), F.any_value("bands").alias("bands"))
-    distinct = written(distinct, "distinct-paragraphs")
+    distinct = found.groupBy("id").agg(F.any_value("members").alias("members"))
+    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<long>, bands array<long>"), "distinct-paragraphs")
     keys = distinct.select("id", F.explode("bands").alias("band"))
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     pairs = keys.join(first, "band").where("id <> other").select("id", "other").distinct()

@@ -77,22 +77,22 @@ def _counted(blocks: DataFrame, slices: int) -> DataFrame:
     return listed.groupBy("slice").applyInArrow(summed, "block long, slice int, counts binary")
 
 
-def with_counts(docs: DataFrame, combine: Callable[[pa.Table, list[np.ndarray], Callable], pa.Table], schema: str) -> DataFrame:
+def with_counts(docs: DataFrame, combine: Callable[[pa.Table, list[np.ndarray], list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
     """Process documents together with their shingles' document counts.
 
-    ``combine`` gets a block's documents, their shingles in text order, and a
-    function from shingles to counts. Counts stop at 65535.
+    ``combine`` gets a block's documents, and for each of them its shingles in
+    text order and their counts. Counts stop at 65535.
     """
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = in_blocks(docs)
+    blocks = in_blocks(docs, bits=11)
 
     def combined(table: pa.Table, counted: pa.Table) -> pa.Table:
         found = shingles(column(table, "text"))
-        distinct = np.unique(np.concatenate(found))
+        distinct, place = np.unique(np.concatenate(found), return_inverse=True)
         owner = (distinct >> np.uint64(32)) % np.uint64(slices)
         in_order = sorted(zip(column(counted, "slice").to_pylist(), column(counted, "counts").to_pylist()))
         total = np.zeros(len(distinct), dtype=np.int64)
         total[np.argsort(owner, kind="stable")] = np.frombuffer(b"".join(c for _, c in in_order), np.uint16)
-        return combine(table, found, lambda some: total[np.searchsorted(distinct, some)])
+        return combine(table, found, np.split(total[place], np.cumsum([len(one) for one in found])[:-1]))
 
     return blocks.groupBy("block").cogroup(_counted(blocks, slices).groupBy("block")).applyInArrow(combined, schema)

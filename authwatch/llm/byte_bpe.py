@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding of documents.
 
 Documents are cut into words; each distinct word of the whole collection is
-encoded once, and its ids return to every position the word holds. White space
-starts a word, and no match of the split pattern reaches from other text into
-white space, so the words' ids in order are the text's ids.
+encoded once, and its ids return to every position the word holds. A word starts
+at white space, or at a symbol after a letter or digit. No match of the split
+pattern reaches over such a place, so the words' ids in order are the text's.
 
 Decoding looks ids up in the table of token bytes, which the vocabulary bounds.
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.tables import documents
-from authwatch.llm.words import Words, column, in_blocks, per_word, with_answers
+from authwatch.llm.words import Words, column, in_blocks, with_answers
 
 RANKS = "byte_bpe_50k.tiktoken"
 # How a text is split before merging: contractions, letters, numbers, other
@@ -52,12 +52,13 @@ def _assembled(docs: pa.Table, words: Words, ids: pa.Array) -> pa.Table:
     """Lay the words' ids out in text order."""
     flat = ids.flatten().to_numpy()
     lengths = ids.value_lengths().to_numpy()
-    first = np.cumsum(lengths) - lengths
+    first = np.cumsum(lengths, dtype=np.int32) - lengths
     each = lengths[words.codes]
-    ends = np.cumsum(each)
-    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[words.codes] - (ends - each), each)
-    bounds = np.append(0, ends)[words.bounds].astype(np.int32)
-    return pa.table({"doc_id": column(docs, "doc_id"), "ids": pa.ListArray.from_arrays(bounds, flat[places].astype(np.int32))})
+    ends = np.cumsum(each, dtype=np.int32)
+    places = np.repeat(first[words.codes] - (ends - each), each)
+    places += np.arange(len(places), dtype=np.int32)
+    bounds = np.append(np.int32(0), ends)[words.bounds]
+    return pa.table({"doc_id": column(docs, "doc_id"), "ids": pa.ListArray.from_arrays(bounds, flat[places])})
 
 
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -68,8 +69,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         encoding = _encoding(shared.value)
         return pa.array([encoding.encode_ordinary(w.decode()) for w in words], pa.list_(pa.int32()))
 
-    blocks = in_blocks(docs)
-    return with_answers(blocks, per_word(blocks, word_ids, "array<int>"), _assembled, "doc_id long, ids array<int>")
+    return with_answers(in_blocks(docs, bits=12), word_ids, _assembled, "doc_id long, ids array<int>", symbols=True)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.tables import documents
-from authwatch.llm.words import Words, column, in_blocks, per_word, with_answers
+from authwatch.llm.words import Words, column, in_blocks, with_answers
 
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT = 2048
@@ -64,7 +64,7 @@ def count_tokens(docs: DataFrame, definition: str) -> DataFrame:
         return pa.array([len(e.ids) for e in encoded], pa.int32())
 
     blocks = in_blocks(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return with_answers(blocks, per_word(blocks, pieces, "int"), _counted, "doc_id long, n_bytes long, n_tokens long")
+    return with_answers(blocks, pieces, _counted, "doc_id long, n_bytes long, n_tokens long")
 
 
 def document_token_counts(spark, location: str, tokenizers: str | None = None) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Work that depends on a word alone is done once per distinct word of the whole
 collection: every block lists its distinct words, the words are shuffled
-together, and the answers return to the blocks that hold them. What travels is
-one row per word and block, not one per occurrence, so frequent words are no
-hot keys.
+together, and the answers return to the blocks that hold them. A word travels
+once per block, not once per occurrence, so frequent words are no hot keys. The
+words of a block that go the same way travel as one packed array.
 
 A word here is a run of white space with the text after it, up to the next white
 space. Joined again, the words of a text give back the text.
@@ -12,7 +12,8 @@ space. Joined again, the words of a text give back the text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 11  # 2048 documents in a block
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_ALNUM = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
+_SYMBOL = np.array([32 < c < 127 and not chr(c).isalnum() for c in range(256)])
 # White space outside ASCII, as the big-endian number of its last three UTF-8 bytes.
 _WIDE_SPACE = np.array([int.from_bytes(chr(c).encode(), "big") for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
 
@@ -40,11 +42,12 @@ class Words:
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array, wide_space: bool = True) -> Words:
+def split_words(texts: pa.Array, wide_space: bool = True, symbols: bool = False) -> Words:
     """Cut texts before every ASCII white space that follows something else.
 
     ``wide_space`` tells whether white space outside ASCII counts as such, so
-    that a run of both kinds is not cut.
+    that a run of both kinds is not cut. With ``symbols``, texts are also cut
+    where an ASCII symbol follows a letter or digit.
     """
     count = len(texts)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int32)[texts.offset : texts.offset + count + 1]
@@ -61,6 +64,8 @@ def split_words(texts: pa.Array, wide_space: bool = True) -> Words:
         two = raw[after - 2].astype(np.int64) << 8 | raw[after - 1]
         three = np.where(after >= 3, raw[after - 3].astype(np.int64), 0) << 16 | two
         cut[after[np.isin(two, _WIDE_SPACE) | np.isin(three, _WIDE_SPACE)]] = False
+    if symbols:
+        cut[1:] |= _SYMBOL[raw[1:]] & _ALNUM[raw[:-1]]
     cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
     cut[: offsets[0]] = False
     starts = np.flatnonzero(cut)
@@ -69,12 +74,12 @@ def split_words(texts: pa.Array, wide_space: bool = True) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def in_blocks(docs: DataFrame) -> DataFrame:
-    """``(block, doc_id, text)`` with NULL texts empty; neighbours in storage share a block.
+def in_blocks(docs: DataFrame, bits: int = 13) -> DataFrame:
+    """``(block, doc_id, text)`` with NULL texts empty; ``2**bits`` neighbours in storage share a block.
 
     ``docs`` must come in the same order each time they are read, as tables do.
     """
-    block = F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
+    block = F.shiftright(F.monotonically_increasing_id(), bits)
     return docs.select(block.alias("block"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
@@ -84,47 +89,65 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
 
-def _distinct_words(table: pa.Table) -> pa.Table:
-    words = split_words(column(table, "text")).distinct
-    block = np.full(len(words), table.column("block")[0].as_py())
-    return pa.table({"block": block, "at": np.arange(len(words), dtype=np.int32), "word": words})
+def _packed(array: pa.Array) -> bytes:
+    """An array as compressed bytes."""
+    batch = pa.record_batch([array], ["_"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
 
-def per_word(blocks: DataFrame, answer: Callable[[list[bytes]], pa.Array], kind: str) -> DataFrame:
-    """``(block, at, answer)``: ``answer`` of each distinct word, computed once.
+def _unpacked(table: pa.Table, name: str) -> list[pa.Array]:
+    return [pa.ipc.open_stream(part.as_buffer()).read_next_batch().column(0) for part in column(table, name)]
 
-    ``at`` is the word's code in its block. ``answer`` takes distinct words and
-    gives one value each, of the Spark type ``kind``.
-    """
 
-    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, value = None, None
-        for batch in batches:
-            words = batch.column("word").dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            # The rows are sorted by word, so only the first can be known already.
-            known = bool(distinct) and distinct[0] == last
-            fresh = distinct[known:]
-            answers = answer(fresh) if fresh else value.slice(0, 0)
-            if known:
-                answers = pa.concat_arrays([value, answers])
-            if distinct:
-                last, value = distinct[-1], answers.slice(len(distinct) - 1, 1)
-                yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("at"), answers.take(words.indices)], ["block", "at", "answer"])
-
-    words = blocks.groupBy("block").applyInArrow(_distinct_words, "block long, at int, word binary")
-    return words.repartition("word").sortWithinPartitions("word").mapInArrow(answered, f"block long, at int, answer {kind}")
-
-
-def with_answers(blocks: DataFrame, answers: DataFrame, combine: Callable[[pa.Table, Words, pa.Array], pa.Table], schema: str) -> DataFrame:
-    """Bring the words' answers back to their blocks.
-
-    ``combine`` gets a block's documents, their words, and an answer per
-    distinct word.
-    """
+def _slices(words: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The slices that words belong to, where each begins in slice order, and that order."""
+    owner = np.array([zlib.crc32(word) % count for word in words.to_pylist()], dtype=np.int32)
+    order = np.argsort(owner, kind="stable")
+    used, starts = np.unique(owner[order], return_index=True)
+    return used, starts, order
 
-    def combined(docs: pa.Table, answered: pa.Table) -> pa.Table:
-        order = np.argsort(column(answered, "at").to_numpy())
-        return combine(docs, split_words(column(docs, "text")), column(answered, "answer").take(pa.array(order)))
 
+def with_answers(
+    blocks: DataFrame,
+    answer: Callable[[list[bytes]], pa.Array],
+    combine: Callable[[pa.Table, Words, pa.Array], pa.Table],
+    schema: str,
+    symbols: bool = False,
+) -> DataFrame:
+    """Process blocks of documents with an answer for each of their distinct words.
+
+    ``answer`` takes distinct words and gives one value each; every word of the
+    collection is asked for once. ``combine`` gets a block's documents, their
+    words, and the answers of the distinct ones. ``symbols`` is as in ``split_words``.
+    """
+    count = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sent(table: pa.Table) -> pa.Table:
+        words = split_words(column(table, "text"), symbols=symbols).distinct
+        used, starts, order = _slices(words, count)
+        parts = [_packed(words.take(pa.array(part))) for part in np.split(order, starts[1:])] if len(used) else []
+        block = np.full(len(used), table.column("block")[0].as_py())
+        return pa.table({"block": block, "slice": used, "words": pa.array(parts, pa.binary())})
+
+    def answered(table: pa.Table) -> pa.Table:
+        parts = _unpacked(table, "words")
+        words = pa.concat_arrays(parts).dictionary_encode()
+        answers = answer(words.dictionary.to_pylist()).take(words.indices)
+        starts = np.cumsum([0, *map(len, parts)])
+        packed = [_packed(answers.slice(start, len(part))) for start, part in zip(starts, parts)]
+        return pa.table({"block": column(table, "block"), "slice": column(table, "slice"), "answers": pa.array(packed, pa.binary())})
+
+    def combined(docs: pa.Table, returned: pa.Table) -> pa.Table:
+        words = split_words(column(docs, "text"), symbols=symbols)
+        if not len(words.distinct):
+            return combine(docs, words, answer([]))
+        parts = _unpacked(returned.sort_by("slice"), "answers")
+        place = np.argsort(_slices(words.distinct, count)[2])
+        return combine(docs, words, pa.concat_arrays(parts).take(pa.array(place)))
+
+    listed = blocks.groupBy("block").applyInArrow(sent, "block long, slice int, words binary")
+    answers = listed.groupBy("slice").applyInArrow(answered, "block long, slice int, answers binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(combined, schema)

@@ -4,7 +4,8 @@ Work that depends on a word alone is done once per distinct word of the whole
 collection: every block lists its distinct words, the words are shuffled
 together, and the answers return to the blocks that hold them. A word travels
 once per block, not once per occurrence, so frequent words are no hot keys. The
-words of a block that go the same way travel as one packed array.
+words of a block that go the same way travel as one packed array, and the texts of
+a block as compressed rows.
 
 A word here is a run of white space with the text after it, up to the next white
 space. Joined again, the words of a text give back the text.
@@ -13,7 +14,7 @@ space. Joined again, the words of a text give back the text.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,17 +90,45 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
 
-def _packed(array: pa.Array) -> bytes:
-    """An array as compressed bytes."""
-    batch = pa.record_batch([array], ["_"])
+def _packed_rows(batch: pa.RecordBatch) -> bytes:
+    """Rows as compressed bytes."""
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+    codec = pa.Codec("zstd", compression_level=6)
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
         stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
+def _packed(array: pa.Array) -> bytes:
+    """An array as compressed bytes."""
+    return _packed_rows(pa.record_batch([array], ["_"]))
+
+
+def _unpacked_rows(packed: pa.Array) -> list[pa.RecordBatch]:
+    return [pa.ipc.open_stream(part.as_buffer()).read_next_batch() for part in packed]
+
+
 def _unpacked(table: pa.Table, name: str) -> list[pa.Array]:
-    return [pa.ipc.open_stream(part.as_buffer()).read_next_batch().column(0) for part in column(table, name)]
+    return [rows.column(0) for rows in _unpacked_rows(column(table, name))]
+
+
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(block, part, rows)``: the rows of each block in compressed parts, numbered in order."""
+    for part, batch in enumerate(batches):
+        if not batch.num_rows:
+            continue
+        used, starts = np.unique(batch.column("block").to_numpy(), return_index=True)
+        ends = np.append(starts, batch.num_rows)[1:]
+        rows = batch.drop_columns(["block"])
+        packed = [_packed_rows(rows.slice(start, end - start)) for start, end in zip(starts.tolist(), ends.tolist())]
+        yield pa.record_batch(
+            [pa.array(used), pa.array(np.full(len(used), part)), pa.array(packed, pa.binary())], ["block", "part", "rows"]
+        )
+
+
+def _documents(table: pa.Table) -> pa.Table:
+    """The rows of a block, in the order they had in storage."""
+    return pa.Table.from_batches(_unpacked_rows(column(table.sort_by("part"), "rows")))
 
 
 def _slices(words: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -124,9 +153,10 @@ def with_answers(
     words, and the answers of the distinct ones. ``symbols`` is as in ``split_words``.
     """
     count = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.mapInArrow(_compressed, "block long, part long, rows binary")
 
     def sent(table: pa.Table) -> pa.Table:
-        words = split_words(column(table, "text"), symbols=symbols).distinct
+        words = split_words(column(_documents(table), "text"), symbols=symbols).distinct
         used, starts, order = _slices(words, count)
         parts = [_packed(words.take(pa.array(part))) for part in np.split(order, starts[1:])] if len(used) else []
         block = np.full(len(used), table.column("block")[0].as_py())
@@ -140,7 +170,8 @@ def with_answers(
         packed = [_packed(answers.slice(start, len(part))) for start, part in zip(starts, parts)]
         return pa.table({"block": column(table, "block"), "slice": column(table, "slice"), "answers": pa.array(packed, pa.binary())})
 
-    def combined(docs: pa.Table, returned: pa.Table) -> pa.Table:
+    def combined(table: pa.Table, returned: pa.Table) -> pa.Table:
+        docs = _documents(table)
         words = split_words(column(docs, "text"), symbols=symbols)
         if not len(words.distinct):
             return combine(docs, words, answer([]))

@@ -69,7 +69,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
         encoding = _encoding(shared.value)
         return pa.array([encoding.encode_ordinary(w.decode()) for w in words], pa.list_(pa.int32()))
 
-    return with_answers(in_blocks(docs, bits=12), word_ids, _assembled, "doc_id long, ids array<int>", symbols=True)
+    return with_answers(in_blocks(docs), word_ids, _assembled, "doc_id long, ids array<int>", symbols=True)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:

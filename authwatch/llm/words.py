@@ -75,7 +75,7 @@ def split_words(texts: pa.Array, wide_space: bool = True, symbols: bool = False)
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def in_blocks(docs: DataFrame, bits: int = 13) -> DataFrame:
+def in_blocks(docs: DataFrame, bits: int = 11) -> DataFrame:
     """``(block, doc_id, text)`` with NULL texts empty; ``2**bits`` neighbours in storage share a block.
 
     ``docs`` must come in the same order each time they are read, as tables do.

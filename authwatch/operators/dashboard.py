@@ -65,6 +65,12 @@ def events_over_time(counts: DataFrame, start=None, end=None) -> DataFrame:
     return series.orderBy("time", "action")
 
 
+def events_per_step(counts: DataFrame, start=None, end=None) -> DataFrame:
+    """Height of the stacked event chart: stored counts of all actions per window, oldest first."""
+    rows = counts.where(in_range("window_start", start, end))
+    return rows.groupBy(F.col("window_start").alias("time")).agg(F.sum("count").cast("bigint").alias("total")).orderBy("time")
+
+
 def volume_by_action(counts: DataFrame, start=None, end=None) -> DataFrame:
     """Sum of stored counts per action over windows starting in the range, largest first."""
     rows = counts.where(in_range("window_start", start, end))
@@ -196,6 +202,10 @@ KPI_BANDS = {
 }
 
 
+# Colour of a count in the top-address table.
+TOP_COUNT_BAND = ("green", [(5, "yellow"), (20, "red")])
+
+
 def kpi_status(alerts: DataFrame, counts: DataFrame, start=None, end=None) -> DataFrame:
     """One row per stat with its value and colour band."""
     kpis = dashboard_kpis(alerts, counts, start, end)

@@ -8,6 +8,8 @@ write; ``split`` separates the two sides.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,12 +124,17 @@ def create_table(spark: SparkSession, name: str, like: DataFrame, location: str
     writer.saveAsTable(name)
 
 
-def reload_table(rows: DataFrame, name: str) -> None:
+def reload_table(rows: DataFrame, name: str, conform: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Replace a catalog table's rows in one ``INSERT OVERWRITE``; the table definition stays.
 
     ``created_at`` left NULL is filled with the load time; repeated rows stay.
-    Columns are matched to the table by name.
+    Columns are matched to the table by name. With ``conform``, one row that breaks
+    the table's rules refuses the whole load, and the table keeps its rows.
     """
+    if conform is not None:
+        broken = conform(rows).where(~F.col("valid")).groupBy("reason").count().collect()
+        if broken:
+            raise ValueError(f"{name} refuses the load: " + ", ".join(f"{r['count']} x {r.reason}" for r in broken))
     spark = rows.sparkSession
     if "created_at" in rows.columns:
         rows = rows.withColumn("created_at", F.coalesce(F.col("created_at"), F.current_timestamp()))

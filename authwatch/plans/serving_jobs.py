@@ -122,8 +122,8 @@ FROM c GROUP BY ip, rule
 
 def reload_tables(spark: SparkSession, alerts: DataFrame, counts: DataFrame, alerts_table: str, counts_table: str) -> DataFrame:
     """Replace both serving tables' rows (each in one overwrite) and report their row counts."""
-    serving.reload_table(alerts, alerts_table)
-    serving.reload_table(counts, counts_table)
+    serving.reload_table(alerts, alerts_table, serving.conform_alerts)
+    serving.reload_table(counts, counts_table, serving.conform_event_counts)
     return table_counts(spark.table(alerts_table), spark.table(counts_table))
 
 
@@ -133,11 +133,10 @@ def seed_reload_job(
     alerts_table: str | None = None,
     counts_table: str | None = None,
 ) -> DataFrame:
-    """Bulk reload both serving tables from the given tables' rows, twice, and report counts.
+    """Bulk reload both serving tables from the given tables' rows and report counts.
 
     Without table names, a fresh pair of tables is created for this run under
-    the work folder; the second load shows that reloading replaces rather than
-    adds.
+    the work folder.
     """
     alerts, counts = _alerts(spark, tables_dir), _counts(spark, tables_dir)
     if alerts_table is None or counts_table is None:
@@ -146,7 +145,6 @@ def seed_reload_job(
         alerts_table, counts_table = f"serving_alerts_{suffix}", f"serving_event_counts_{suffix}"
         serving.create_table(spark, alerts_table, alerts, f"{root}/alerts")
         serving.create_table(spark, counts_table, counts, f"{root}/event_counts")
-    reload_tables(spark, alerts, counts, alerts_table, counts_table)
     return reload_tables(spark, alerts, counts, alerts_table, counts_table)
 
 

@@ -56,18 +56,3 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def blocked_addresses(blocklist: DataFrame) -> DataFrame:
     """Distinct listed address texts; an address on several lists appears once."""
     return blocklist.select("ip").where(F.col("ip").isNotNull()).distinct()
-
-
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores before CPU-heavy parsing, when it has too few splits.
-
-    A topic dump stored as a few large row groups scans as a few tasks, and
-    JSON decoding would then run on a few cores. When the scan has fewer
-    partitions than the cluster's default parallelism, rows are dealt round
-    robin to that many partitions; a scan with enough splits (any large
-    dump) is left as it is, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -180,10 +180,8 @@ class Pipeline:
 
         def alert_sink(name: str):
             if self.upsert:
-                # One folder per query: two queries merging into the same
-                # partitions at once would overwrite each other's rows.
-                return UpsertSink(f"{lay.upserts}/query={name}", ["window_start", "ip", "rule"], ALERT_COLUMNS)
-            return ChangelogSink(name, **alert_sink_args)
+                return UpsertSink(f"{lay.upserts}/query={name}", ALERT_COLUMNS)
+            return ChangelogSink(name, **alert_sink_args, writer_number=["burst", "blacklist"].index(name))
 
         if self.burst:
             started.append(start_batches("burst", burst_stream(events), alert_sink("burst"), f"{cp}/burst", self.trigger))
@@ -238,17 +236,22 @@ def run_live(
     trigger: dict | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict[str, str] | None = None,
+    max_offsets_per_trigger: int | None = None,
+    **options,
 ) -> None:
     """The whole live job on a Kafka topic; returns when any query stops or fails.
 
+    ``max_offsets_per_trigger`` bounds the records of a micro-batch; ``options``
+    are further fields of ``Pipeline``, such as ``upsert``, ``reports`` and ``sensor``.
+
     With ``jdbc_url`` the alert and count updates are appended to the database
     tables ``alerts`` and ``event_counts``; otherwise to Parquet folders of the
     layout.
     """
     pipeline = Pipeline(
-        layout=layout, blocklist=blocklist, trigger=trigger, jdbc_url=jdbc_url, jdbc_properties=jdbc_properties
+        layout=layout, blocklist=blocklist, trigger=trigger, jdbc_url=jdbc_url, jdbc_properties=jdbc_properties, **options
     )
-    pipeline.start(read_topic(spark, servers, topic, starting=starting))
+    pipeline.start(read_topic(spark, servers, topic, starting=starting, max_offsets_per_trigger=max_offsets_per_trigger))
     pipeline.await_any()
 
 

@@ -1,5 +1,6 @@
 """Serving-table rules, appends with fresh ids, and bulk reloads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from authwatch.operators import serving
@@ -45,11 +46,24 @@ def test_serving_append_adds_fresh_rows(spark, tmp_path):
 
 def test_seed_reload_twice_keeps_counts(spark, tmp_path):
     folder = tables("sf0.001")
-    rows = {r.table_name: r.n_rows for r in serving_jobs.seed_reload_job(spark, folder).collect()}
-    assert rows == {
-        "alerts": spark.read.parquet(f"{folder}/alerts.parquet").count(),
-        "event_counts": spark.read.parquet(f"{folder}/event_counts.parquet").count(),
-    }
+    given = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in ("alerts", "event_counts")}
+    for name, rows in given.items():
+        serving.create_table(spark, f"twice_{name}", rows, str(tmp_path / name))
+    for _ in range(2):
+        loaded = serving_jobs.seed_reload_job(spark, folder, "twice_alerts", "twice_event_counts").collect()
+        assert {r.table_name: r.n_rows for r in loaded} == {name: rows.count() for name, rows in given.items()}
+
+
+def test_reload_refuses_rows_that_break_the_table_rules(spark, tmp_path):
+    row = lambda action: (1, utc(BASE), utc(BASE + 30), action, 5, None)
+    columns = "id long, window_start timestamp, window_end timestamp, action string, count int, created_at timestamp"
+    good = spark.createDataFrame([row("connect")], columns)
+    serving.create_table(spark, "strict_counts", good, str(tmp_path / "strict"))
+    serving.reload_table(good, "strict_counts", serving.conform_event_counts)
+    for action in (None, "a" * 33):
+        with pytest.raises(ValueError, match="refuses"):
+            serving.reload_table(spark.createDataFrame([row(action)], columns), "strict_counts", serving.conform_event_counts)
+    assert [r.action for r in spark.table("strict_counts").collect()] == ["connect"]
 
 
 def test_reload_replaces_rows_and_keeps_the_definition(spark, tmp_path):

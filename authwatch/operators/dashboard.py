@@ -203,7 +203,7 @@ KPI_BANDS = {
 
 
 # Colour of a count in the top-address table.
-TOP_COUNT_BAND = ("green", [(5, "yellow"), (20, "red")])
+TOP_COUNT_BAND = [(20, "red")]
 
 
 def kpi_status(alerts: DataFrame, counts: DataFrame, start=None, end=None) -> DataFrame:
@@ -230,11 +230,12 @@ def dashboard_refresh(alerts: DataFrame, counts: DataFrame, start=None, end=None
         "kpis": dashboard_kpis(alerts, counts, start, end),
         "alerts_over_time": alerts_over_time(alerts, start, end),
         "events_over_time": events_over_time(counts, start, end),
+        "events_per_step": events_per_step(counts, start, end),
         "alerts_by_severity": alerts_by_severity(alerts, start, end),
         "volume_by_action": volume_by_action(counts, start, end),
         "severity_share": severity_share(alerts, start, end),
         "action_share": action_share(counts, start, end),
-        "top_ips": top_ips(alerts, start, end),
+        "top_ips": top_ips(alerts, start, end).withColumn("status", band("count", TOP_COUNT_BAND)),
         "recent_alerts": recent_alerts(alerts, start, end),
     }
 

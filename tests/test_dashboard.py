@@ -127,10 +127,17 @@ def test_refresh_returns_every_panel_for_one_range(spark):
     a, c = _alerts(spark), _counts(spark)
     panels_ = panels.dashboard_refresh(a, c, START, END)
     assert set(panels_) == {
-        "kpis", "alerts_over_time", "events_over_time", "alerts_by_severity", "volume_by_action",
+        "kpis", "alerts_over_time", "events_over_time", "events_per_step", "alerts_by_severity", "volume_by_action",
         "severity_share", "action_share", "top_ips", "recent_alerts",
     }
     k = panels_["kpis"].first()
     assert k.total_alerts == panels.total_alerts(a, START, END).first()[0] == 5
     assert k.total_events == panels.total_events(c, START, END).first()[0] == 20
     assert sum(r["count"] for r in panels_["alerts_by_severity"].collect()) == k.total_alerts
+    steps = {}
+    for r in panels_["events_over_time"].collect():
+        steps[r.time] = steps.get(r.time, 0) + r.event_count
+    assert {r.time: r.total for r in panels_["events_per_step"].collect()} == steps
+    many = a.where("ip is not null").limit(1).crossJoin(spark.range(20).select()).unionByName(a.limit(0))
+    assert [r.status for r in panels.dashboard_refresh(many, c)["top_ips"].collect()] == ["red"]
+    assert {r.status for r in panels_["top_ips"].collect()} == {"green"}

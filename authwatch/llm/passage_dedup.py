@@ -34,6 +34,7 @@ LEAST_WORDS = 50
 SIMILARITY = 0.75
 REACH = 12  # shingles on either side that a cut is the least of
 HASHES = 24
+SHARES = 16
 
 
 def tuned_rows(similarity: float = SIMILARITY, hashes: int = HASHES, missed: float = 0.01) -> int:
@@ -131,7 +132,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "start_word")
     groups = placed.groupBy("component").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
     groups = groups.where(F.col("last") != F.col("kept.doc_id"))
-    return placed.join(groups, "component").select(
+    # A component can hold a large part of all places, so its places are dealt over several tasks.
+    groups = groups.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    placed = placed.withColumn("share", F.pmod(F.xxhash64("doc_id", "start_word"), F.lit(SHARES)).cast("int"))
+    return placed.join(groups, ["component", "share"]).select(
         "doc_id", "start_word", "n_words", F.col("kept.doc_id").alias("kept_doc_id"), (place != F.col("kept")).alias("removed")
     )
 

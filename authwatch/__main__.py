@@ -17,12 +17,12 @@ import inspect
 import sys
 
 from authwatch.functions.columns import trailing_range
-from authwatch.plans import archive_jobs, dashboard_jobs, serving_jobs, stream_jobs, topic_jobs
+from authwatch.plans import archive_jobs, attack_jobs, dashboard_jobs, serving_jobs, stream_jobs, topic_jobs
 from authwatch.session import build_session
 from authwatch.sources.tables import read_table
 from authwatch.streaming import pipeline
 
-MODULES = [topic_jobs, archive_jobs, serving_jobs, dashboard_jobs, stream_jobs]
+MODULES = [topic_jobs, archive_jobs, attack_jobs, serving_jobs, dashboard_jobs, stream_jobs]
 
 
 def jobs() -> dict:

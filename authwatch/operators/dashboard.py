@@ -15,8 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authwatch.functions.columns import band, in_range, severity_score
-from authwatch.functions.schema import KNOWN_ACTIONS, SEVERITY_SCALE
+from authwatch.functions.columns import band, in_range, severity_score, window_start_micros
+from authwatch.functions.schema import KNOWN_ACTIONS, RULE_BLACKLIST, RULE_BURST, SEVERITY_SCALE
 
 
 def alerts_in_range(alerts: DataFrame, start=None, end=None, column: str = "created_at") -> DataFrame:
@@ -240,6 +240,77 @@ def dashboard_refresh(alerts: DataFrame, counts: DataFrame, start=None, end=None
     }
 
 
+def refresh_history(alerts: DataFrame, counts: DataFrame, range_seconds: int = 3600, every_seconds: int = 30) -> DataFrame:
+    """The stats and their colours at every past refresh of a dashboard that shows the last hour.
+
+    Refreshes are multiples of ``every_seconds``; those whose range holds no row are left
+    out. Rows that enter and leave the range at the same refreshes are added up before
+    they are laid out over them.
+    """
+    every = every_seconds * 1_000_000
+
+    def shown(rows: DataFrame, time: str) -> DataFrame:
+        t = F.unix_micros(time)
+        last = t + range_seconds * 1_000_000
+        return rows.where(F.col(time).isNotNull()).select("*", (-window_start_micros(-t, every)).alias("first"), window_start_micros(last, every).alias("last"))
+
+    at = F.explode(F.sequence("first", "last", F.lit(every))).alias("refresh")
+    pairs = (
+        shown(alerts, "created_at")
+        .groupBy("first", "last", "ip", "rule")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("severity") == "critical").alias("critical"))
+        .select(at, "ip", "rule", "n", "critical")
+        .groupBy("refresh", "ip", "rule")
+        .agg(F.sum("n").alias("n"), F.sum("critical").alias("critical"))
+    )
+    stats = pairs.groupBy("refresh").agg(
+        F.sum("n").alias("total_alerts"),
+        F.sum("critical").alias("critical"),
+        F.count_distinct("ip").alias("unique_ips"),
+        F.max("n").alias("top_count"),
+    )
+    events = (
+        shown(counts, "window_start")
+        .groupBy("first", "last")
+        .agg(F.sum("count").alias("count"))
+        .select(at, "count")
+        .groupBy("refresh")
+        .agg(F.sum("count").alias("total_events"))
+    )
+    both = stats.join(events, "refresh", "full_outer").fillna(0, ["total_alerts", "critical", "unique_ips", "top_count"])
+
+    def colour(stat: str):
+        base, steps = KPI_BANDS[stat]
+        return band(stat, steps, base)
+
+    return both.select(
+        F.timestamp_micros("refresh").alias("refresh_time"),
+        "total_alerts",
+        colour("total_alerts").alias("alerts_status"),
+        "critical",
+        colour("critical").alias("critical_status"),
+        "unique_ips",
+        colour("unique_ips").alias("ips_status"),
+        "top_count",
+        band("top_count", TOP_COUNT_BAND).alias("top_status"),
+        "total_events",
+    )
+
+
+def served_windows(alerts: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per window: addresses alerting under each rule, and events over all actions at their greatest counts."""
+
+    def addresses(rule: str):
+        return F.count_distinct(F.when(F.col("rule") == rule, F.col("ip")))
+
+    alerting = alerts.groupBy("window_start").agg(
+        addresses(RULE_BURST).alias("bursts"), addresses(RULE_BLACKLIST).alias("blacklisted")
+    )
+    final = counts.groupBy("window_start", "action").agg(F.max("count").alias("count"))
+    events = final.groupBy("window_start").agg(F.sum("count").cast("bigint").alias("events"))
+    return alerting.join(events, "window_start", "full_outer").fillna(0, ["bursts", "blacklisted", "events"])
+
+
 def table_counts(alerts: DataFrame, counts: DataFrame) -> DataFrame:
     """Row count of each serving table."""
     a = alerts.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("alerts").alias("table_name"), "n_rows")

@@ -11,7 +11,7 @@ from authwatch.operators import archive as arch
 from authwatch.operators import decode as dec
 from authwatch.operators import detect, serving
 from authwatch.session import run_dir
-from authwatch.sources.tables import read_table
+from authwatch.sources.tables import read_table, table_path
 
 
 def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,7 +256,65 @@ def serving_append(
     new_rows = serving.for_table(valid.withColumn("sensor", F.lit(sensor)), ["sensor", *ALERT_COLUMNS])
     serving.append_parquet(spark, target, new_rows, columns)
     flagged.unpersist()
-    return spark.read.parquet(target).select("id", *ALERT_COLUMNS, "created_at")
+    return spark.read.parquet(target).select(*columns)
+
+
+def backfill(
+    archive: DataFrame, blocklist: DataFrame, serving_dir: str, start=None, end=None, sensor: str = "replay", rejected_path: str | None = None
+) -> DataFrame:
+    """Append to the serving tables in ``serving_dir`` the replayed alerts and counts they lack.
+
+    A row is lacking when no stored row has its window and its ip and rule, or its action,
+    whatever the sensor and count. What the tables cannot hold goes to ``rejected_path``.
+    Stored rows stay as they are, so an interrupted run can simply be repeated. Returns
+    the appended rows.
+    """
+    spark = archive.sparkSession
+    work = run_dir(spark, "backfill")
+    alerts, counts = replay(archive, blocklist, start, end)
+    tables = [
+        ("alerts", alerts, ALERT_COLUMNS, ["window_start", "window_end", "ip", "rule"], serving.conform_alerts),
+        ("event_counts", counts, COUNT_COLUMNS, ["window_start", "window_end", "action"], serving.conform_event_counts),
+    ]
+    added = []
+    for name, rows, columns, key, conform in tables:
+        stored = read_table(spark, serving_dir, name).select(*key)
+        conform(rows.join(stored, key, "left_anti")).write.parquet(f"{work}/{name}")
+        valid, rejected = serving.split(spark.read.parquet(f"{work}/{name}"))
+        rejected.write.mode("errorifexists").parquet(f"{rejected_path or f'{work}/rejected'}/{name}")
+        new_rows = serving.for_table(valid.withColumn("sensor", F.lit(sensor)), ["sensor", *columns])
+        serving.append_parquet(spark, table_path(serving_dir, name), new_rows, ["id", "sensor", *columns, "created_at"])
+        added.append(valid.withColumn("table_name", F.lit(name)))
+    appended = added[0].withColumnRenamed("ip", "source").unionByName(added[1].withColumnRenamed("action", "source"), allowMissingColumns=True)
+    return appended.select("table_name", "window_start", "source", "rule", "count", "severity")
+
+
+def backfill_job(spark: SparkSession, tables_dir: str, start=None, end=None, serving_dir: str | None = None) -> DataFrame:
+    """Fill gaps of the serving tables from the archive, as after an outage.
+
+    Works on the tables in ``serving_dir``, by default on a fresh copy of those in ``tables_dir``.
+    """
+    if serving_dir is None:
+        serving_dir = run_dir(spark, "backfilled")
+        for name in ("alerts", "event_counts"):
+            read_table(spark, tables_dir, name).write.parquet(table_path(serving_dir, name))
+    return backfill(_archive(spark, tables_dir), _blocklist(spark, tables_dir), serving_dir, start, end)
+
+
+BACKFILL_SQL = f"""
+WITH replayed AS ({ARCHIVE_REPLAY_SQL}), counted AS (
+  SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start, action, count(*) AS count
+  FROM event_archive WHERE event_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT 'alerts' AS table_name, window_start, ip AS source, rule, count, severity FROM replayed r
+WHERE length(ip) <= 64 AND NOT EXISTS (
+  SELECT 1 FROM alerts a WHERE a.window_start = r.window_start AND a.window_end = r.window_end AND a.ip = r.ip AND a.rule = r.rule)
+UNION ALL
+SELECT 'event_counts', window_start, action, NULL, count, NULL FROM counted r
+WHERE length(action) <= 32 AND NOT EXISTS (
+  SELECT 1 FROM event_counts c
+  WHERE c.window_start = r.window_start AND c.window_end = r.window_start + INTERVAL 30 SECOND AND c.action = r.action)
+"""
 
 
 def alerts_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,17 @@ FROM event_counts WHERE window_start IS NOT NULL GROUP BY 1, 2 ORDER BY 1
 """
 
 
+def events_step_totals(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Height of the stacked event chart at each time step."""
+    return panels.events_per_step(_counts(spark, tables_dir), start, end)
+
+
+EVENTS_STEP_TOTALS_SQL = """
+SELECT window_start AS time, CAST(sum(count) AS BIGINT) AS total FROM event_counts
+WHERE window_start IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
 def volume_by_action(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     return panels.volume_by_action(_counts(spark, tables_dir), start, end)
 
@@ -196,11 +207,16 @@ SELECT 'events', action, CAST(sum(count) AS BIGINT) FROM event_counts WHERE wind
 """
 
 
+def write_panels(alerts: DataFrame, counts: DataFrame, path: str, start=None, end=None) -> None:
+    """Every panel of the dashboard, written to a folder of its name in ``path``."""
+    for name, panel in panels.dashboard_refresh(alerts, counts, start, end).items():
+        panel.write.mode("errorifexists").parquet(f"{path}/{name}")
+
+
 def dashboard_kpis(spark: SparkSession, tables_dir: str, start=None, end=None, output_path: str | None = None) -> DataFrame:
     """All stat panels in one row; every panel is written to a folder of its name in ``output_path``."""
     target = output_path or run_dir(spark, "dashboard")
-    for name, panel in panels.dashboard_refresh(_alerts(spark, tables_dir), _counts(spark, tables_dir), start, end).items():
-        panel.write.mode("errorifexists").parquet(f"{target}/{name}")
+    write_panels(_alerts(spark, tables_dir), _counts(spark, tables_dir), target, start, end)
     return spark.read.parquet(f"{target}/kpis")
 
 
@@ -235,6 +251,38 @@ FROM s
 """
 
 
+def dashboard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the last-hour view looked at every refresh of the past."""
+    return panels.refresh_history(_alerts(spark, tables_dir), _counts(spark, tables_dir))
+
+
+DASHBOARD_HISTORY_SQL = """
+WITH a AS (SELECT *, epoch_us(created_at) AS t FROM alerts WHERE created_at IS NOT NULL
+), c AS (SELECT *, epoch_us(window_start) AS t FROM event_counts WHERE window_start IS NOT NULL
+), r AS (
+  SELECT DISTINCT 30000000 * unnest(range((t + 29999999) // 30000000, (t + 3600000000) // 30000000 + 1)) AS r
+  FROM (SELECT t FROM a UNION SELECT t FROM c)
+), pairs AS (
+  SELECT r, ip, rule, count(*) AS n, count(*) FILTER (severity = 'critical') AS critical
+  FROM r JOIN a ON t BETWEEN r - 3600000000 AND r GROUP BY ALL
+), s AS (
+  SELECT r, CAST(sum(n) AS BIGINT) AS total_alerts, CAST(sum(critical) AS BIGINT) AS critical,
+         count(DISTINCT ip) AS unique_ips, max(n) AS top_count FROM pairs GROUP BY r
+), e AS (SELECT r, CAST(sum(count) AS BIGINT) AS total_events FROM r JOIN c ON t BETWEEN r - 3600000000 AND r GROUP BY r
+), k AS (
+  SELECT r, coalesce(total_alerts, 0) AS total_alerts, coalesce(critical, 0) AS critical,
+         coalesce(unique_ips, 0) AS unique_ips, coalesce(top_count, 0) AS top_count, total_events
+  FROM r LEFT JOIN s USING (r) LEFT JOIN e USING (r)
+)
+SELECT to_timestamp(r // 1000000) AS refresh_time,
+       total_alerts, CASE WHEN total_alerts >= 50 THEN 'red' WHEN total_alerts >= 10 THEN 'yellow' ELSE 'green' END AS alerts_status,
+       critical, CASE WHEN critical >= 10 THEN 'red' WHEN critical >= 1 THEN 'orange' ELSE 'green' END AS critical_status,
+       unique_ips, CASE WHEN unique_ips >= 20 THEN 'red' WHEN unique_ips >= 5 THEN 'yellow' ELSE 'green' END AS ips_status,
+       top_count, CASE WHEN top_count >= 20 THEN 'red' ELSE 'green' END AS top_status, total_events
+FROM k
+"""
+
+
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panels.table_counts(_alerts(spark, tables_dir), _counts(spark, tables_dir))
 

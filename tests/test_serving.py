@@ -35,7 +35,7 @@ def test_serving_append_adds_fresh_rows(spark, tmp_path):
     before = spark.read.parquet(f"{folder}/alerts.parquet")
     replayed, _ = archive_jobs.replay(spark.read.parquet(f"{folder}/event_archive.parquet"), spark.read.parquet(f"{folder}/blocked_ips.parquet"))
     max_id = before.agg(F.max("id")).first()[0]
-    cols = ["id", "window_start", "window_end", "ip", "rule", "count", "severity", "created_at"]
+    cols = ["id", "sensor", "window_start", "window_end", "ip", "rule", "count", "severity", "created_at"]
     assert out.count() == before.count() + replayed.count()
     assert before.select(*cols).exceptAll(out).count() == 0
     new = out.where(F.col("id") > max_id)

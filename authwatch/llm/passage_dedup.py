@@ -1,5 +1,11 @@
 """Passages of fifty words or more that repeat across documents.
 
+Exact copies: every run of ``LEAST_WORDS`` words whose shingles all repeat is
+looked up in all documents. Neighbouring runs with the same first document form
+one passage, whatever text stands beside it.
+
+Near copies:
+
 1. Shingles are counted over all documents. Only stretches of ``LEAST_WORDS``
    words whose shingles occur in several documents can repeat; single edits may
    interrupt them.
@@ -9,10 +15,11 @@
    Jaccard similarity of their shingles; the bands are chosen to find nearly
    all pairs at the threshold. Links form components, one for each passage.
 
-The earliest document of a component keeps the passage (smallest ``doc_id``, then
-first word); the other places are marked for removal. Repetition inside one
-document does not count. NULL and empty texts have no passages. Rows that repeat
-an id and a text repeat their places.
+The earliest document keeps a passage (smallest ``doc_id``; of a component, also the
+first word); the other places are marked for removal. Words can lie in an exact
+and in a near copy; they go when either is marked. Repetition inside one document
+does not count. NULL and empty texts have no passages. Rows that repeat an id and
+a text repeat their places.
 """
 
 from __future__ import annotations
@@ -30,11 +37,13 @@ from authwatch.llm.shingles import FACTOR, SHINGLE, with_counts
 from authwatch.llm.tables import documents, written
 from authwatch.llm.words import column
 
+PASSAGES = "doc_id long, start_word int, n_words int, kept_doc_id long, removed boolean"
 LEAST_WORDS = 50
 SIMILARITY = 0.75
 REACH = 12  # shingles on either side that a cut is the least of
 HASHES = 24
 SHARES = 16
+NO_ID = -(2**63)  # stands for a NULL id, which comes first
 
 
 def tuned_rows(similarity: float = SIMILARITY, hashes: int = HASHES, missed: float = 0.01) -> int:
@@ -53,6 +62,21 @@ def _stretches(repeated: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[long].tolist(), ends[long].tolist()))
 
 
+def _windows(text: np.ndarray, repeated: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """(first word, hashes) of neighbouring runs of ``LEAST_WORDS`` words whose shingles all repeat."""
+    span = LEAST_WORDS - SHINGLE + 1
+    single = np.cumsum(np.append(0, ~repeated))
+    begin = np.flatnonzero(single[span:] == single[:-span])
+    if not len(begin):
+        return []
+    hashes = np.zeros(len(begin), dtype=np.uint64)
+    for k in range(0, LEAST_WORDS, SHINGLE):
+        hashes = (hashes ^ text[begin + k]) * FACTOR
+        hashes ^= hashes >> np.uint64(29)
+    apart = np.flatnonzero(np.diff(begin) > 1) + 1
+    return list(zip(begin[np.append(0, apart)].tolist(), np.split(hashes, apart)))
+
+
 def _cuts(hashes: np.ndarray) -> list[int]:
     """Places at least ``REACH`` apart whose hash is the least around them, with both ends."""
     padded = np.pad(hashes, REACH, constant_values=np.iinfo(np.uint64).max)
@@ -77,12 +101,16 @@ def _signature(members: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """Paragraphs of the stretches that can repeat, with their distinct shingles."""
+def candidates(docs: DataFrame) -> DataFrame:
+    """What can repeat: paragraphs with their distinct shingles, and rows without an ``id`` with the hashes of ``_windows``."""
 
     def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
         places, ids, members = [], [], []
         for row, (text, count) in enumerate(zip(texts, counts)):
+            for start, hashes in _windows(text, count > 1):
+                members.append(hashes)
+                ids.append(None)
+                places.append((row, start, len(hashes) + LEAST_WORDS - 1))
             for start, end in _stretches(count > 1):
                 cuts = _cuts(text[start:end])
                 for first, last in zip(cuts[:-1], cuts[1:]):
@@ -94,6 +122,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
         flat = np.concatenate([np.zeros(0, np.uint64), *members]).view(np.int64)
         return pa.table(
             {
+                "block": column(table, "block").take(pa.array(row)),
                 "doc_id": column(table, "doc_id").take(pa.array(row)),
                 "start_word": start_word.astype(np.int32),
                 "n_words": n_words.astype(np.int32),
@@ -102,7 +131,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
             }
         )
 
-    return with_counts(docs, chosen, "doc_id long, start_word int, n_words int, id binary, members array<long>")
+    return with_counts(docs, chosen, "block long, doc_id long, start_word int, n_words int, id binary, members array<long>")
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,10 +142,99 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, bands)], ["id", "members", "bands"])
 
 
+def _flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All hashes of a block's rows, the row of each, and the documents of the rows."""
+    members = column(table, "members")
+    row = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
+    return members.flatten().to_numpy().view(np.uint64), row, column(table, "doc_id").to_numpy()
+
+
+def _ends(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes with their least ``first`` and greatest ``last``, and the place of each hash among them."""
+    distinct, place = np.unique(hashes, return_inverse=True)
+    least, greatest = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
+    np.minimum.at(least, place, first)
+    np.maximum.at(greatest, place, last)
+    return distinct, least, greatest, place
+
+
+def exact_copies(windows: DataFrame) -> DataFrame:
+    """Passages whose every run of ``LEAST_WORDS`` words stands in several documents.
+
+    Each block of documents asks for its distinct runs in slices of the hash
+    range, so a frequent run is sent once per block.
+    """
+    slices = 4 * int(windows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sliced(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        owner = (hashes >> np.uint64(32)) % np.uint64(slices)
+        order = np.argsort(owner, kind="stable")
+        used, starts = np.unique(owner[order], return_index=True)
+        return order, used.astype(np.int32), starts
+
+    def sent(table: pa.Table) -> pa.Table:
+        hashes, row, docs = _flat(table)
+        distinct, first, last, _ = _ends(hashes, docs[row], docs[row])
+        order, used, starts = sliced(distinct)
+        packed = {
+            name: pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], pa.binary())
+            for name, values in (("hashes", distinct), ("first", first), ("last", last))
+        }
+        return pa.table({"block": np.full(len(used), table.column("block")[0].as_py()), "slice": used, **packed})
+
+    def answered(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(b, np.uint64) for b in column(table, "hashes").to_pylist()]
+        first, last = (np.frombuffer(b"".join(column(table, name).to_pylist()), np.int64) for name in ("first", "last"))
+        _, first, last, place = _ends(np.concatenate(parts), first, last)
+        cuts = np.cumsum([len(part) for part in parts])[:-1]
+        packed = {
+            name: pa.array([part.tobytes() for part in np.split(values[place], cuts)], pa.binary())
+            for name, values in (("first", first), ("several", first < last))
+        }
+        return pa.table({"block": column(table, "block"), "slice": column(table, "slice"), **packed})
+
+    def joined(table: pa.Table, answers: pa.Table) -> pa.Table:
+        hashes, row, docs = _flat(table)
+        distinct, place = np.unique(hashes, return_inverse=True)
+        order, answers = sliced(distinct)[0], answers.sort_by("slice")
+        first, several = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), bool)
+        first[order] = np.frombuffer(b"".join(column(answers, "first").to_pylist()), np.int64)
+        several[order] = np.frombuffer(b"".join(column(answers, "several").to_pylist()), bool)
+        first, several = first[place], several[place]
+        # A passage begins where the row, the first document or the answer changes.
+        edge = (np.diff(row) != 0) | (np.diff(first) != 0) | np.diff(several)
+        start = np.append(0, np.flatnonzero(edge) + 1)
+        length = np.diff(np.append(start, len(row)))
+        start, length = start[several[start]], length[several[start]]
+        offset = start - np.searchsorted(row, row[start])
+        doc, kept = docs[row[start]], first[start]
+        return pa.table(
+            {
+                "doc_id": doc,
+                "start_word": (column(table, "start_word").to_numpy()[row[start]] + offset).astype(np.int32),
+                "n_words": (length + LEAST_WORDS - 1).astype(np.int32),
+                "kept_doc_id": kept,
+                "removed": doc != kept,
+            }
+        )
+
+    asked = windows.groupBy("block").applyInArrow(sent, "block long, slice int, hashes binary, first binary, last binary")
+    answers = asked.groupBy("slice").applyInArrow(answered, "block long, slice int, first binary, several binary")
+    return windows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(joined, PASSAGES)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every place of a repeated passage: ``doc_id``, ``start_word``, ``n_words``,
     ``kept_doc_id`` (the document that keeps it) and ``removed``."""
-    found = written(paragraphs(docs), "paragraphs")
+    found = written(candidates(docs), "passage-candidates")
+    windows = found.where("id IS NULL").select("block", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "start_word", "members")
+    exact = exact_copies(windows)
+    exact = exact.withColumns({name: F.nullif(name, F.lit(NO_ID)) for name in ("doc_id", "kept_doc_id")})
+    return exact.unionByName(near_copies(found.where("id IS NOT NULL")))
+
+
+def near_copies(found: DataFrame) -> DataFrame:
+    """The places of paragraphs that are alike in several documents."""
     distinct = found.groupBy("id").agg(F.any_value("members").alias("members"))
     distinct = written(distinct.mapInArrow(_signed, "id binary, members array<long>, bands array<long>"), "distinct-paragraphs")
     keys = distinct.select("id", F.explode("bands").alias("band"))

@@ -7,10 +7,11 @@ one passage, whatever text stands beside it.
 Near copies:
 
 1. Shingles are counted over all documents. Only stretches of ``LEAST_WORDS``
-   words whose shingles occur in several documents can repeat; single edits may
-   interrupt them.
-2. Stretches are cut into paragraphs where a shingle's hash is the least around
-   it, so a passage is cut alike wherever it stands in a text.
+   words whose shingles occur in several documents can repeat; edits may
+   interrupt them as far as ``SIMILARITY`` allows.
+2. A stretch is a paragraph as a whole, so edits weigh as much as in the passage.
+   It is also cut into paragraphs where a shingle's hash is the least around it,
+   so a passage is cut alike wherever it stands in a text.
 3. Paragraphs whose MinHash signatures agree in a band are compared by the exact
    Jaccard similarity of their shingles; the bands are chosen to find nearly
    all pairs at the threshold. Links form components, one for each passage.
@@ -52,16 +53,34 @@ def tuned_rows(similarity: float = SIMILARITY, hashes: int = HASHES, missed: flo
     return max(fitting, default=1)
 
 
-def _stretches(repeated: np.ndarray) -> list[tuple[int, int]]:
-    """(start, end) of long runs of repeated shingles; gaps of one edit are bridged."""
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], repeated, [False]]).astype(np.int8)))
+def _long_runs(inside: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of the runs of true values that are as long as a passage."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
     starts, ends = edges[::2], edges[1::2]
-    apart = np.flatnonzero(starts[1:] - ends[:-1] > SHINGLE)
-    starts, ends = starts[np.append(0, apart + 1)] if len(starts) else starts, np.append(ends[apart], ends[-1:])
     long = ends - starts > LEAST_WORDS - SHINGLE
     return list(zip(starts[long].tolist(), ends[long].tolist()))
 
 
+def _stretches(repeated: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of long runs of repeated shingles, with gaps of one edit bridged,
+    and with every gap bridged that leaves a share of ``SIMILARITY`` repeated."""
+    places = np.flatnonzero(repeated)
+    if not len(places):
+        return []
+    narrow = repeated.copy()
+    for gap in np.flatnonzero((np.diff(places) > 1) & (np.diff(places) <= SHINGLE + 1)).tolist():
+        narrow[places[gap] : places[gap + 1]] = True
+    # A shingle lies in a wide stretch if some part around it has a balance of at least 0.
+    balance = np.cumsum(np.append(0, np.where(repeated, 1 - SIMILARITY, -SIMILARITY)))
+    wide = np.maximum.accumulate(balance[:0:-1])[::-1] >= np.minimum.accumulate(balance[:-1])
+    found = set(_long_runs(narrow))
+    for start, end in _long_runs(wide):
+        first, last = places[np.searchsorted(places, start)], places[np.searchsorted(places, end) - 1] + 1
+        if last - first > LEAST_WORDS - SHINGLE:
+            found.add((int(first), int(last)))
+    return sorted(found)
+
+
 def _windows(text: np.ndarray, repeated: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """(first word, hashes) of neighbouring runs of ``LEAST_WORDS`` words whose shingles all repeat."""
     span = LEAST_WORDS - SHINGLE + 1
@@ -105,21 +124,29 @@ def candidates(docs: DataFrame) -> DataFrame:
     """What can repeat: paragraphs with their distinct shingles, and rows without an ``id`` with the hashes of ``_windows``."""
 
     def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
-        places, ids, members = [], [], []
+        places, ids, members, windows = [], [], [], []
         for row, (text, count) in enumerate(zip(texts, counts)):
             for start, hashes in _windows(text, count > 1):
-                members.append(hashes)
+                windows.append(hashes)
+                members.append(np.zeros(0, np.uint32))
                 ids.append(None)
                 places.append((row, start, len(hashes) + LEAST_WORDS - 1))
+            parts = set()
             for start, end in _stretches(count > 1):
-                cuts = _cuts(text[start:end])
-                for first, last in zip(cuts[:-1], cuts[1:]):
-                    members.append(np.unique(text[start + first : start + last]))
-                    ids.append(hashlib.blake2b(members[-1].tobytes(), digest_size=16).digest())
-                    places.append((row, start + first, last - first + SHINGLE - 1))
+                cuts = [start + cut for cut in _cuts(text[start:end])]
+                parts |= {(start, end), *zip(cuts[:-1], cuts[1:])}
+            for first, last in sorted(parts):
+                # 32 bits tell the shingles of two paragraphs apart.
+                members.append(np.unique(text[first:last].astype(np.uint32)))
+                windows.append(np.zeros(0, np.uint64))
+                ids.append(hashlib.blake2b(members[-1].tobytes(), digest_size=16).digest())
+                places.append((row, first, last - first + SHINGLE - 1))
         row, start_word, n_words = np.array(places, dtype=np.int64).reshape(-1, 3).T
-        bounds = np.cumsum([0, *map(len, members)]).astype(np.int32)
-        flat = np.concatenate([np.zeros(0, np.uint64), *members]).view(np.int64)
+
+        def lists(parts: list[np.ndarray], kind: type, signed: type) -> pa.ListArray:
+            bounds = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+            return pa.ListArray.from_arrays(bounds, np.concatenate([np.zeros(0, kind), *parts]).view(signed))
+
         return pa.table(
             {
                 "block": column(table, "block").take(pa.array(row)),
@@ -127,35 +154,37 @@ def candidates(docs: DataFrame) -> DataFrame:
                 "start_word": start_word.astype(np.int32),
                 "n_words": n_words.astype(np.int32),
                 "id": pa.array(ids, pa.binary()),
-                "members": pa.ListArray.from_arrays(bounds, flat),
+                "members": lists(members, np.uint32, np.int32),
+                "windows": lists(windows, np.uint64, np.int64),
             }
         )
 
-    return with_counts(docs, chosen, "block long, doc_id long, start_word int, n_words int, id binary, members array<long>")
+    return with_counts(docs, chosen, "block long, doc_id long, start_word int, n_words int, id binary, members array<int>, windows array<long>")
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each set's band keys."""
     for batch in batches:
-        bands = np.concatenate([_signature(one.values.to_numpy().view(np.uint64)) for one in batch.column("members")])
+        bands = np.concatenate([_signature(one.values.to_numpy().view(np.uint32).astype(np.uint64)) for one in batch.column("members")])
         bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * (len(bands) // batch.num_rows)
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, bands)], ["id", "members", "bands"])
 
 
 def _flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All hashes of a block's rows, the row of each, and the documents of the rows."""
-    members = column(table, "members")
+    members = column(table, "windows")
     row = np.repeat(np.arange(len(members)), np.diff(members.offsets.to_numpy()))
     return members.flatten().to_numpy().view(np.uint64), row, column(table, "doc_id").to_numpy()
 
 
-def _ends(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct hashes with their least ``first`` and greatest ``last``, and the place of each hash among them."""
+def _holders(hashes: np.ndarray, first: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, their first document, whether several hold them, and the place of each hash among them."""
     distinct, place = np.unique(hashes, return_inverse=True)
-    least, greatest = np.full(len(distinct), np.iinfo(np.int64).max), np.full(len(distinct), np.iinfo(np.int64).min)
+    least = np.full(len(distinct), np.iinfo(np.int64).max)
     np.minimum.at(least, place, first)
-    np.maximum.at(greatest, place, last)
-    return distinct, least, greatest, place
+    more = np.zeros(len(distinct), dtype=bool)
+    more[place[several | (first != least[place])]] = True
+    return distinct, least, more, place
 
 
 def exact_copies(windows: DataFrame) -> DataFrame:
@@ -174,22 +203,23 @@ def exact_copies(windows: DataFrame) -> DataFrame:
 
     def sent(table: pa.Table) -> pa.Table:
         hashes, row, docs = _flat(table)
-        distinct, first, last, _ = _ends(hashes, docs[row], docs[row])
+        distinct, first, several, _ = _holders(hashes, docs[row], np.zeros(len(row), bool))
         order, used, starts = sliced(distinct)
         packed = {
             name: pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], pa.binary())
-            for name, values in (("hashes", distinct), ("first", first), ("last", last))
+            for name, values in (("hashes", distinct), ("first", first), ("several", several))
         }
         return pa.table({"block": np.full(len(used), table.column("block")[0].as_py()), "slice": used, **packed})
 
     def answered(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(b, np.uint64) for b in column(table, "hashes").to_pylist()]
-        first, last = (np.frombuffer(b"".join(column(table, name).to_pylist()), np.int64) for name in ("first", "last"))
-        _, first, last, place = _ends(np.concatenate(parts), first, last)
+        first = np.frombuffer(b"".join(column(table, "first").to_pylist()), np.int64)
+        several = np.frombuffer(b"".join(column(table, "several").to_pylist()), bool)
+        _, first, several, place = _holders(np.concatenate(parts), first, several)
         cuts = np.cumsum([len(part) for part in parts])[:-1]
         packed = {
             name: pa.array([part.tobytes() for part in np.split(values[place], cuts)], pa.binary())
-            for name, values in (("first", first), ("several", first < last))
+            for name, values in (("first", first), ("several", several))
         }
         return pa.table({"block": column(table, "block"), "slice": column(table, "slice"), **packed})
 
@@ -218,7 +248,7 @@ def exact_copies(windows: DataFrame) -> DataFrame:
             }
         )
 
-    asked = windows.groupBy("block").applyInArrow(sent, "block long, slice int, hashes binary, first binary, last binary")
+    asked = windows.groupBy("block").applyInArrow(sent, "block long, slice int, hashes binary, first binary, several binary")
     answers = asked.groupBy("slice").applyInArrow(answered, "block long, slice int, first binary, several binary")
     return windows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(joined, PASSAGES)
 
@@ -227,7 +257,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every place of a repeated passage: ``doc_id``, ``start_word``, ``n_words``,
     ``kept_doc_id`` (the document that keeps it) and ``removed``."""
     found = written(candidates(docs), "passage-candidates")
-    windows = found.where("id IS NULL").select("block", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "start_word", "members")
+    windows = found.where("id IS NULL").select("block", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "start_word", "windows")
     exact = exact_copies(windows)
     exact = exact.withColumns({name: F.nullif(name, F.lit(NO_ID)) for name in ("doc_id", "kept_doc_id")})
     return exact.unionByName(near_copies(found.where("id IS NOT NULL")))
@@ -236,7 +266,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def near_copies(found: DataFrame) -> DataFrame:
     """The places of paragraphs that are alike in several documents."""
     distinct = found.groupBy("id").agg(F.any_value("members").alias("members"))
-    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<long>, bands array<long>"), "distinct-paragraphs")
+    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>"), "distinct-paragraphs")
     keys = distinct.select("id", F.explode("bands").alias("band"))
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     pairs = keys.join(first, "band").where("id <> other").select("id", "other").distinct()

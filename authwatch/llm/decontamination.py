@@ -1,10 +1,10 @@
 """Benchmark items that leaked into documents, as exact or edited copies.
 
-Every run of three words of a benchmark item is a possible seed. Their counts
-over all documents decide: of each three neighbouring runs the rarest becomes
-a seed, so common phrases start no search and no item is left without seeds.
-Where a document holds a seed, a Smith-Waterman alignment over words scores the
-passage around it against the whole item.
+Every run of three words of a benchmark item is a seed, so a copy is found by
+whichever of them its edits left whole. Where a document holds a seed, a
+Smith-Waterman alignment over words scores the passage around it against the whole
+item. Common phrases start many searches; those whose passage holds too few of
+the item's words to reach ``LEAST_SCORE`` are dropped before the alignment.
 
 Words are compared in lower case without punctuation around them. An item
 under three words has no seed and never matches. NULL and empty texts match
@@ -20,7 +20,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from authwatch.llm.tables import documents
 from authwatch.llm.words import split_words
@@ -45,7 +44,7 @@ def _runs(ids: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Items:
-    """Benchmark items as word ids, with their possible seeds sorted by number."""
+    """Benchmark items as word ids, with their seeds sorted by number."""
 
     item_ids: list
     words: list[np.ndarray]
@@ -69,16 +68,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(ids, words, vocabulary, seeds[order], owner[order], place[order])
 
-    def rarest(self, counts: dict[int, int]) -> Items:
-        """Keep the rarest of each three neighbouring seeds of an item."""
-        count = np.array([counts.get(s, 0) for s in self.seeds.tolist()], dtype=np.int64)
-        order = np.lexsort((self.place, count, self.place // 3, self.owner))
-        group = np.stack([self.owner[order], self.place[order] // 3])
-        first = np.ones(len(order), dtype=bool)
-        first[1:] = (group[:, 1:] != group[:, :-1]).any(axis=0)
-        kept = np.sort(order[first])
-        return Items(self.item_ids, self.words, self.vocabulary, self.seeds[kept], self.owner[kept], self.place[kept])
-
 
 def _document_words(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray]:
     """Word ids of all texts, 0 for words of no item, and the document of each word."""
@@ -119,19 +108,37 @@ def aligned(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     return best
 
 
+def _can_match(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Whether each passage holds enough words of its item to score ``LEAST_SCORE``."""
+    search = np.arange(len(items))[:, None] << 21
+    held = np.isin((search | items)[items > 0], (search | passages)[passages > 0])
+    count = np.bincount(np.nonzero(items > 0)[0], weights=held, minlength=len(items))
+    return count >= LEAST_SCORE * (items > 0).sum(axis=1)
+
+
 def _leaks(texts: pa.Array, items: Items) -> dict[tuple[int, int], float]:
     """``{(row, item): score}`` for passages that score at least ``LEAST_SCORE``."""
     ids, document = _document_words(texts, items)
     at, runs = _hits(ids, document, items)
     first, last = np.searchsorted(items.seeds, runs), np.searchsorted(items.seeds, runs, side="right")
+    found: dict[tuple[int, int], float] = {}
+    parts = np.flatnonzero(np.diff(np.cumsum(last - first) // CELLS)) + 1
+    for hits, low, high in zip(*(np.split(values, parts) for values in (at, first, last))):
+        _search(ids, document, items, hits, low, high, found)
+    return found
+
+
+def _search(ids: np.ndarray, document: np.ndarray, items: Items, at: np.ndarray, first: np.ndarray, last: np.ndarray, found: dict) -> None:
+    """Align the items of the seeds ``first`` to ``last`` around each position ``at``; add the best scores to ``found``."""
     seed = np.arange((last - first).sum()) + np.repeat(first - (np.cumsum(last - first) - (last - first)), last - first)
     at, item = np.repeat(at, last - first), items.owner[seed]
     length = np.array([len(w) for w in items.words], dtype=np.int64)
     begin = at - items.place[seed]
     # Seeds of one copy agree on where the item begins, up to inserted words.
-    searches = np.unique(np.stack([document[at], item, begin // np.maximum(length[item] // 4, 1)]), axis=1, return_index=True)[1]
+    near = begin // np.maximum(length[item] // 4, 1) + 2**31
+    searches = np.unique((document[at] * len(length) + item) << 32 | near, return_index=True)[1]
     searches = searches[np.argsort(length[item[searches]])]
-    found: dict[tuple[int, int], float] = {}
+    words, starts = np.concatenate([np.zeros(0, np.int64), *items.words]), np.cumsum(length) - length
     while len(searches):
         cells = (length[item[searches]] * 2) * np.arange(1, len(searches) + 1)
         group, searches = np.split(searches, [max(1, int(np.searchsorted(cells, CELLS)))])
@@ -140,36 +147,27 @@ def _leaks(texts: pa.Array, items: Items) -> dict[tuple[int, int], float]:
         inside = (passage >= 0) & (passage < len(ids))
         passage = np.where(inside, passage, 0)
         inside &= document[passage] == document[at[group]][:, None]
-        rows = np.full((len(group), wide), -1)
-        for row, one in zip(rows, item[group].tolist()):
-            row[: length[one]] = items.words[one]
-        scores = aligned(rows, np.where(inside, ids[passage], -2)) / (MATCH * length[item[group]])
+        passage = np.where(inside, ids[passage], -2)
+        place = np.arange(wide)
+        rows = np.minimum(starts[item[group]][:, None] + place, len(words) - 1)
+        rows = np.where(place < length[item[group]][:, None], words[rows], -1)
+        likely = _can_match(rows, passage)
+        group = group[likely]
+        scores = aligned(rows[likely], passage[likely]) / (MATCH * length[item[group]])
         for row, one, score in zip(document[at[group]].tolist(), item[group].tolist(), scores.tolist()):
             if score >= max(LEAST_SCORE, found.get((row, one), 0)):
                 found[row, one] = score
-    return found
 
 
 def _text(batch: pa.RecordBatch) -> pa.Array:
     return batch.column("text").fill_null("")
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Items]:
-    """The benchmark in blocks of bounded size, each with its seeds chosen."""
-    spark = docs.sparkSession
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark in blocks of bounded size."""
     rows = benchmark.select("item_id", "text").toLocalIterator()
     while block := [row for _, row in zip(range(ITEMS_PER_BLOCK), rows)]:
-        items = Items.of(block)
-        shared = spark.sparkContext.broadcast(items)
-
-        def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids, document = _document_words(_text(batch), shared.value)
-                seeds, counts = np.unique(_hits(ids, document, shared.value)[1], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(seeds), pa.array(counts.astype(np.int64))], ["seed", "n"])
-
-        counts = docs.select("text").mapInArrow(counted, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        yield items.rarest({row.seed: row.n for row in counts.collect()})
+        yield Items.of(block)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -178,7 +176,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     A score of 1 is an exact copy; edits and missing parts lower it.
     """
     result = None
-    for items in _blocks(docs, benchmark):
+    for items in _blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def scored(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -198,7 +196,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    for items in _blocks(docs, benchmark):
+    for items in _blocks(benchmark):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -11,8 +11,9 @@ line and leaves the rest unchanged, so a line that shares no such rest with
 another line has none. Halves are compared first, then eighths.
 
 Order is by ``doc_id``, then line number (NULL ids first). A line goes when any
-earlier line is equal or one edit away; lines under ``MIN_CHARS`` characters
-always stay. Rows repeating both id and text are one document and are treated
+earlier line is equal or one edit away. Lines under ``MIN_CHARS`` characters only
+repeat equal ones, as one edit makes another word of a short line; without a word
+they never repeat. Rows repeating both id and text are one document and are treated
 alike. NULL and empty texts have no lines to remove.
 """
 
@@ -27,10 +28,11 @@ MIN_CHARS = 20
 PLACE = ("doc_id", "text_hash", "line_no")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
+def _lines(docs: DataFrame, least_chars: int = 0) -> DataFrame:
     text_hash = F.xxhash64("text")
     lines = docs.select("doc_id", text_hash.alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.length("line") >= MIN_CHARS)
+    lines = lines.where(F.length("line") >= least_chars)
+    return lines.where((F.length("line") >= MIN_CHARS) | F.col("line").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def _identity(line: Column) -> Column:
@@ -100,12 +102,15 @@ def near_lines(lines: DataFrame) -> DataFrame:
     return checked.select("id", F.col("other.first").alias("earlier"))
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line to remove: its place, and the place of the earlier line it repeats."""
+def repeated_lines(docs: DataFrame, least_chars: int = 0) -> DataFrame:
+    """Every line that repeats an earlier one: its place, and the place of that line.
+
+    Lines under ``least_chars`` characters are left out.
+    """
     line = F.col("line")
-    halves = F.array(*(around for around, _ in _pieces(line, 2)))
+    halves = F.when(F.length(line) >= MIN_CHARS, F.array(*(around for around, _ in _pieces(line, 2))))
     places = written(
-        _lines(docs).select(F.struct(*PLACE).alias("place"), _identity(line).alias("id"), halves.alias("halves")), "line-places"
+        _lines(docs, least_chars).select(F.struct(*PLACE).alias("place"), _identity(line).alias("id"), halves.alias("halves")), "line-places"
     )
     distinct = places.groupBy("id").agg(F.min("place").alias("first"), F.count("*").alias("n"), F.any_value("halves").alias("halves"))
     distinct = written(distinct, "distinct-lines")
@@ -119,13 +124,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return removed.select("place.*", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line_no").alias("kept_line_no"))
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, least_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``; documents left without a word go.
 
-    All other columns stay as they are. Documents that had no text to begin
+    Lines under ``least_chars`` characters stay. All other columns stay as they are. Documents that had no text to begin
     with stay.
     """
-    gone = repeated_lines(docs).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
+    gone = repeated_lines(docs, least_chars).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("gone").alias("_gone"))
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     joined = docs.join(gone, same, "left")

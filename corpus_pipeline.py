@@ -21,8 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents without lines that repeat an earlier line."""
-    return line_dedup.without_repeated_lines(docs)
+    """Documents without lines that repeat an earlier line; short ones stay, as they are often sentences of a text."""
+    return line_dedup.without_repeated_lines(docs, least_chars=20)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

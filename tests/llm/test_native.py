@@ -93,7 +93,7 @@ def test_lines_one_edit_from_an_earlier_line_go(spark):
     ]
     docs = table(spark, rows)
     gone = {(r.doc_id, r.line_no, r.kept_doc_id) for r in line_dedup.repeated_lines(docs).collect()}
-    assert gone == {(21, 0, 20), (22, 0, 20), (24, 1, 20)}
+    assert gone == {(21, 0, 20), (21, 1, 20), (22, 0, 20), (24, 1, 20)}
     left = line_dedup.without_repeated_lines(docs)
     texts = {r.doc_id: r.text for r in left.collect()}
     assert texts[21] == "short\nkept because it is new to everyone" and texts[24] == "new text of its own stands here"

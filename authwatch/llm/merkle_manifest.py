@@ -5,7 +5,7 @@ order of ``doc_id``, and the roots of the languages, in order, another one above
 A node is the digest of its two children, or of one where a level ends with a single node.
 
 The tree is stored as records from a digest to what lies below it. A record spans
-``LEVELS`` levels: it lists the nodes at its lower end, and those between follow from them.
+some levels: it lists the nodes at its lower end, and those between follow from them.
 Proofs are read from the root down. A record is opened once for all requests that pass through
 it, the digits of a leaf's number choose the way, and the nodes beside the way are
 collected. Turned around, they prove the leaf from the bottom up.
@@ -31,7 +31,6 @@ from authwatch.llm.tables import written
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 # Tree levels that one record spans; it lists at most 2**LEVELS nodes.
 LEVELS = 8
-WIDTH = 1 << LEVELS
 PATH = T.ArrayType(T.StructType([T.StructField("sibling", T.StringType()), T.StructField("left", T.BooleanType())]))
 
 
@@ -67,23 +66,24 @@ def _between(nodes: list[str], levels: int) -> list[list[str]]:
     return rows
 
 
-def _record(nodes: pa.Table) -> pa.Table:
+def _record(nodes: pa.Table, span: int) -> pa.Table:
     """The record above the nodes of one group. The top of a tree ends where one node is left."""
     below = nodes.sort_by("number")
     digests = below["digest"].to_pylist()
     tree, number, total = (below[name][0].as_py() for name in ("tree", "number", "total"))
-    levels = LEVELS if total > WIDTH else (total - 1).bit_length()
+    levels = min(span, (total - 1).bit_length())
     digest = _up(_between(digests, levels)[-1])[0]
-    row = {"tree": tree, "number": number // WIDTH, "total": -(-total // WIDTH), "digest": digest, "levels": levels, "children": digests}
+    row = {"tree": tree, "number": number >> span, "total": -(-total >> span), "digest": digest, "levels": levels, "children": digests}
     return pa.Table.from_pylist([row], _RECORD)
 
 
 _RECORD = pa.schema(
     [("tree", pa.int64()), ("number", pa.int64()), ("total", pa.int64()), ("digest", pa.string()), ("levels", pa.int32()), ("children", pa.list_(pa.string()))]
 )
+_RECORD_DDL = "tree long, number long, total long, digest string, levels int, children array<string>"
 
 
-def grown(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
+def grown(nodes: DataFrame, span: int = LEVELS) -> tuple[list[DataFrame], DataFrame]:
     """Records above ``nodes`` (tree, number, total, digest), bottom first, and each tree's top.
 
     ``tops`` holds (tree, digest, height), the height being the number of records above a leaf.
@@ -91,15 +91,16 @@ def grown(nodes: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     stored, tops = [], [nodes.where("total = 1").select("tree", "digest", F.lit(0).alias("height"))]
     nodes = nodes.where("total > 1").select("tree", "number", "total", "digest")
     while not nodes.isEmpty():
-        groups = nodes.groupBy("tree", F.shiftright("number", LEVELS))
-        records = written(groups.applyInArrow(_record, "tree long, number long, total long, digest string, levels int, children array<string>"), "merkle")
+        groups = nodes.groupBy("tree", F.shiftright("number", span))
+        above = groups.applyInArrow(lambda group: _record(group, span), _RECORD_DDL)
+        records = written(above, "merkle")
         stored.append(records)
         tops.append(records.where("total = 1").select("tree", "digest", F.lit(len(stored)).alias("height")))
         nodes = records.where("total > 1").select("tree", "number", "total", "digest")
     return stored, reduce(DataFrame.unionByName, tops)
 
 
-def _opened(wanted: pa.Table, record: pa.Table) -> pa.Table:
+def _opened(wanted: pa.Table, record: pa.Table, span: int) -> pa.Table:
     """Follow the last digit of each wanted node through the record above it.
 
     The nodes beside the way come before the path that led to the record.
@@ -110,7 +111,7 @@ def _opened(wanted: pa.Table, record: pa.Table) -> pa.Table:
         above = record.to_pylist()[0]
         top, path, rows = above["top"], above["path"], _between(above["children"], above["levels"])
         for number in wanted["number"].to_pylist():
-            at = number % WIDTH
+            at = number % (1 << span)
             digests.append(rows[0][at])
             for nodes in rows:
                 siblings.append(nodes[at ^ 1] if at ^ 1 < len(nodes) else None)
@@ -127,14 +128,14 @@ def _opened(wanted: pa.Table, record: pa.Table) -> pa.Table:
     return wanted
 
 
-def descended(records: Sequence[DataFrame], starts: DataFrame, leaves: DataFrame) -> DataFrame:
+def descended(records: Sequence[DataFrame], starts: DataFrame, leaves: DataFrame, span: int = LEVELS) -> DataFrame:
     """``leaves`` (tree, number, and more) with their ``digest``, the ``top`` of their tree and the ``path`` up.
 
     ``starts`` are the tops of the trees (tree, digest, height) with the path above them.
     """
     wanted = [leaves]
     for _ in records[1:]:
-        wanted.append(wanted[-1].select("tree", F.shiftright("number", LEVELS).alias("number")).distinct())
+        wanted.append(wanted[-1].select("tree", F.shiftright("number", span).alias("number")).distinct())
     reached = None
     for height in range(len(records), 0, -1):
         here = starts.where(F.col("height") == height).select(
@@ -144,10 +145,10 @@ def descended(records: Sequence[DataFrame], starts: DataFrame, leaves: DataFrame
         opened = reached.join(records[height - 1].select("digest", "levels", "children").dropDuplicates(["digest"]), "digest")
         below = wanted[height - 1]
         schema = T.StructType([*below.schema.fields, T.StructField("digest", T.StringType()), T.StructField("top", T.StringType()), T.StructField("path", PATH)])
-        asked = below.withColumn("_record", F.shiftright("number", LEVELS)).groupBy("tree", "_record")
+        asked = below.withColumn("_record", F.shiftright("number", span)).groupBy("tree", "_record")
         # Both sides may come from the same tables, so one gets names of its own.
         opened = opened.toDF(*[f"{name}_" if name in ("tree", "number") else name for name in opened.columns])
-        reached = asked.cogroup(opened.groupBy("tree_", "number_")).applyInArrow(_opened, schema)
+        reached = asked.cogroup(opened.groupBy("tree_", "number_")).applyInArrow(lambda below, above: _opened(below, above, span), schema)
     alone = starts.where("height = 0").select("tree", "digest", F.col("digest").alias("top"), "path")
     alone = leaves.join(alone, "tree").select(*leaves.columns, "digest", "top", "path")
     return alone if reached is None else reached.unionByName(alone)
@@ -176,22 +177,22 @@ def _placed(leaves: DataFrame) -> DataFrame:
     return ranges.join(begins, same).select("tree", (F.col("place") + F.col("shift")).alias("number"), "total", "leaf", "row")
 
 
-def proofs(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def proofs(docs: DataFrame, keep: Sequence[str] = (), span: int = LEVELS) -> DataFrame:
     """Per row its ``leaf``, the ``subroot`` of its language, the ``root`` and the ``proof`` up to it.
 
     ``keep`` names columns that come along. A proof lists the nodes beside the way from the leaf up,
-    NULL where there is none, and whether each stands on the left.
+    NULL where there is none, and whether each stands on the left. Stored records span ``span`` levels.
     """
     row = F.struct("doc_id", *keep).alias("row")
     leaves = written(_placed(docs.select("lang", "doc_id", leaf().alias("leaf"), row)), "merkle-places")
-    records, tops = grown(leaves.withColumnRenamed("leaf", "digest"))
+    records, tops = grown(leaves.withColumnRenamed("leaf", "digest"), span)
     tops = written(tops, "merkle-tops")
     languages = tops.select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("number"), F.lit(tops.count()).alias("total"), "digest")
-    upper, top = grown(languages)
+    upper, top = grown(languages, span)
     root = top.withColumn("path", F.array().cast(PATH))
-    ways = descended(upper, root, languages.select("tree", "number")).select(F.col("number").alias("tree"), "path", F.col("top").alias("root"))
+    ways = descended(upper, root, languages.select("tree", "number"), span).select(F.col("number").alias("tree"), "path", F.col("top").alias("root"))
     starts = tops.join(ways, "tree")
-    proven = descended(records, starts, leaves.select("tree", "number", "leaf", "row"))
+    proven = descended(records, starts, leaves.select("tree", "number", "leaf", "row"), span)
     roots = [r.digest for r in top.select("digest").take(1)]
     return proven.select(
         "row.*", "leaf", F.col("top").alias("subroot"), F.lit(roots[0] if roots else None).cast("string").alias("root"), F.col("path").alias("proof")

@@ -50,3 +50,9 @@ INT32_MAX = 2**31 - 1
 
 ALERT_COLUMNS = ["window_start", "window_end", "ip", "rule", "count", "severity"]
 COUNT_COLUMNS = ["window_start", "window_end", "action", "count"]
+
+# Tables of detector results kept by key.
+ALERT_KEYS = ["window_start", "ip", "rule"]
+COUNT_KEYS = ["window_start", "action"]
+KEYED_ALERTS = "window_start timestamp, window_end timestamp, ip string, rule string, count long, severity string"
+KEYED_COUNTS = "window_start timestamp, window_end timestamp, action string, count long"

@@ -93,7 +93,12 @@ def blacklist_alerts(
     watermark: str | None = None,
 ) -> DataFrame:
     """Any traffic from a listed address, counted per ip and window; always ``high``."""
-    counts = window_counts(on_blocklist(events, blocklist), "ip", window, watermark)
+    return listed_alerts(on_blocklist(events, blocklist), window, watermark)
+
+
+def listed_alerts(matches: DataFrame, window: str = WINDOW, watermark: str | None = None) -> DataFrame:
+    """Alerts for events that are known to come from listed addresses."""
+    counts = window_counts(matches, "ip", window, watermark)
     return counts.select(
         "window_start",
         "window_end",

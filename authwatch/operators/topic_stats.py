@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authwatch.functions.columns import utc_date, window_start_micros
 from authwatch.functions.schema import FAILED_LOGIN, MAX_AHEAD_SECONDS
 from authwatch.operators.decode import decode, timed
-from authwatch.session import work_dir
 from authwatch.sources.tables import blocked_addresses
 
 _SECOND = 1_000_000
+DETECTORS = ["burst", "blacklist", "counts"]
 
 
 def duplicate_records(records: DataFrame) -> DataFrame:
@@ -38,13 +38,37 @@ def event_time_skew(records: DataFrame, late_after_seconds: int = 30) -> DataFra
     )
 
 
+def _by_detector(events: DataFrame, blocklist: DataFrame, *keep: str) -> DataFrame:
+    """Per event its time (``at``) for each detector that counts it, and the ``second`` it reached the broker."""
+    listed = blocked_addresses(blocklist).select("ip", F.lit(True).alias("listed"))
+    at = F.struct(
+        F.when(F.col("action") == F.lit(FAILED_LOGIN), F.col("event_time")).alias("burst"),
+        F.when(F.col("listed"), F.col("event_time")).alias("blacklist"),
+        F.col("event_time").alias("counts"),
+    )
+    second = F.unix_seconds("broker_time").alias("second")
+    return events.join(listed, on="ip", how="left").select(*keep, second, "broker_time", "event_time", at.alias("at"))
+
+
+def _newest(at: DataFrame, second: str = "second") -> DataFrame:
+    """Per second, the newest event time each detector has seen ``before`` it and ``by`` its end.
+
+    The running maximum goes over one row per second, however many records arrived in it.
+    """
+    per_second = at.groupBy(second).agg(*[F.max(f"at.{name}").alias(name) for name in DETECTORS])
+    so_far = Window.partitionBy(F.lit(0)).orderBy(second)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    by = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = [F.struct(*[F.max(name).over(frame).alias(name) for name in DETECTORS]).alias(label) for frame, label in ((before, "before"), (by, "by"))]
+    return per_second.select(second, *newest)
+
+
 def late_events(
     records: DataFrame,
     blocklist: DataFrame,
     window_seconds: int = 30,
     delay_seconds: int = 30,
     max_ahead_seconds: int = MAX_AHEAD_SECONDS,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Records each detector's watermark would drop, with how late they are.
 
@@ -53,60 +77,44 @@ def late_events(
     matching records minus the delay; it is late when its window ends at or
     before that watermark.
 
-    The running maximum over arrival order is computed without an ordered
-    pass through one task: records are range-partitioned on (detector,
-    broker_time, record_id) into ``partitions`` ranges of about equal row
-    counts (a burst of traffic in one instant is split like any other), each
-    range gets its running maximum from a window, and the maximum of all
-    earlier ranges comes from a table with one row per range. The decoded
-    rows and their range assignment are checkpointed, so the topic is decoded
-    once and every use of the ranges, and any retried task, sees the same
-    bounds.
+    The greatest event time so far has two levels: over the seconds in which records
+    arrived, and over the records of a second. So records are dealt by second, and
+    nothing but one row per second meets in one task.
     """
-    spark = records.sparkSession
-    work_dir(spark)
     events = timed(decode(records, keep=["record_id", "broker_time"]), "broker_time", max_ahead_seconds)
-    listed = blocked_addresses(blocklist).select("ip", F.lit(True).alias("listed"))
-    events = events.join(listed, on="ip", how="left")
-    detectors = F.array(
-        F.when(F.col("action") == F.lit(FAILED_LOGIN), F.lit("burst")),
-        F.when(F.col("listed"), F.lit("blacklist")),
-        F.lit("counts"),
-    )
-    rows = events.select(
-        "record_id",
-        "broker_time",
-        "event_time",
-        F.explode(F.filter(detectors, lambda d: d.isNotNull())).alias("detector"),
-    ).checkpoint(eager=True)
-
-    n = partitions or max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    # The range bounds come from sampling; writing the assignment once keeps
-    # both uses of ``part`` (and any retried task) on the same bounds.
-    ranged = (
-        rows.repartitionByRange(n, "detector", "broker_time", "record_id")
-        .withColumn("part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    # One row per (detector, range).
-    parts = ranged.groupBy("detector", "part").agg(F.max("event_time").alias("part_max"))
-    before = parts.select(
-        "detector",
-        "part",
-        F.max("part_max")
-        .over(Window.partitionBy("detector").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("before_part"),
-    )
-    in_part = F.max("event_time").over(
-        Window.partitionBy("detector", "part").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    seen = ranged.withColumn("in_part", in_part).join(before, on=["detector", "part"])
+    rows = _by_detector(events, blocklist, "record_id")
+    earlier = Window.partitionBy("second").orderBy("broker_time", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = F.struct(*[F.max(f"at.{name}").over(earlier).alias(name) for name in DETECTORS]).alias("within")
+    seen = rows.select("record_id", "second", "event_time", "at", within).join(_newest(rows).select("second", "before"), "second")
+    window_us = window_seconds * _SECOND
+    window_end = window_start_micros(F.unix_micros("event_time"), window_us) + window_us
+
+    def lateness(name: str) -> Column:
+        watermark = F.unix_micros(F.greatest(f"within.{name}", f"before.{name}")) - delay_seconds * _SECOND
+        late = F.struct(F.lit(name).alias("detector"), (watermark - window_end).alias("lateness_us"))
+        return F.when(F.col(f"at.{name}").isNotNull() & (watermark >= window_end), late)
+
+    found = F.filter(F.array(*map(lateness, DETECTORS)), lambda late: late.isNotNull())
+    return seen.select("record_id", "event_time", F.inline(found)).select("record_id", "detector", "event_time", "lateness_us")
+
+
+def windows_with_late_events(
+    events: DataFrame, blocklist: DataFrame, window_seconds: int = 30, delay_seconds: int = 30
+) -> DataFrame:
+    """``(detector, window_start)`` of all windows that a detector may have closed too early.
+
+    ``events`` are decoded, with their ``broker_time``. Records that arrived in the same second count as
+    earlier ones, so a few windows without late events can be among them but none is missing.
+    """
+    rows = _by_detector(events, blocklist)
     window_us = window_seconds * _SECOND
-    et = F.unix_micros("event_time")
-    window_end = window_start_micros(et, window_us) + window_us
-    watermark = F.unix_micros(F.greatest("in_part", "before_part")) - delay_seconds * _SECOND
-    out = seen.select("record_id", "detector", "event_time", (watermark - window_end).alias("lateness_us"))
-    return out.where(F.col("lateness_us") >= 0)
+    start = window_start_micros(F.unix_micros("event_time"), window_us)
+    late = [
+        F.when(F.col(f"at.{name}").isNotNull() & (F.unix_micros(f"by.{name}") - delay_seconds * _SECOND >= start + window_us), F.lit(name))
+        for name in DETECTORS
+    ]
+    seen = rows.join(_newest(rows).select("second", "by"), "second")
+    return seen.select(F.timestamp_micros(start).alias("window_start"), F.explode(F.array_compact(F.array(*late))).alias("detector")).distinct()
 
 
 def late_event_summary(late: DataFrame, accuracy: int = 10_000) -> DataFrame:

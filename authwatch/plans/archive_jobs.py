@@ -286,7 +286,7 @@ def backfill(
         serving.append_parquet(spark, table_path(serving_dir, name), new_rows, ["id", "sensor", *columns, "created_at"])
         added.append(valid.withColumn("table_name", F.lit(name)))
     appended = added[0].withColumnRenamed("ip", "source").unionByName(added[1].withColumnRenamed("action", "source"), allowMissingColumns=True)
-    return appended.select("table_name", "window_start", "source", "rule", "count", "severity")
+    return appended.select("table_name", "window_start", "window_end", "source", "rule", "count", "severity")
 
 
 def backfill_job(spark: SparkSession, tables_dir: str, start=None, end=None, serving_dir: str | None = None) -> DataFrame:
@@ -306,11 +306,11 @@ WITH replayed AS ({ARCHIVE_REPLAY_SQL}), counted AS (
   SELECT time_bucket(INTERVAL 30 SECOND, event_time) AS window_start, action, count(*) AS count
   FROM event_archive WHERE event_time IS NOT NULL GROUP BY 1, 2
 )
-SELECT 'alerts' AS table_name, window_start, ip AS source, rule, count, severity FROM replayed r
+SELECT 'alerts' AS table_name, window_start, window_end, ip AS source, rule, count, severity FROM replayed r
 WHERE length(ip) <= 64 AND NOT EXISTS (
   SELECT 1 FROM alerts a WHERE a.window_start = r.window_start AND a.window_end = r.window_end AND a.ip = r.ip AND a.rule = r.rule)
 UNION ALL
-SELECT 'event_counts', window_start, action, NULL, count, NULL FROM counted r
+SELECT 'event_counts', window_start, window_start + INTERVAL 30 SECOND, action, NULL, count, NULL FROM counted r
 WHERE length(action) <= 32 AND NOT EXISTS (
   SELECT 1 FROM event_counts c
   WHERE c.window_start = r.window_start AND c.window_end = r.window_start + INTERVAL 30 SECOND AND c.action = r.action)

@@ -1,10 +1,11 @@
 """Streaming queries of the live job and their wiring.
 
-The job runs four independent queries over one decoded stream: the archive and
-three detectors. Each detector filters to its own rows before its watermark,
-so each rule keeps its own watermark (a union of detectors in one query would
-share the slowest). Every query has its own checkpoint folder; restarting
-with the same folders resumes from the stored offsets and window state.
+The job runs four queries: the archive and three detectors. The archive query decodes
+the topic, and the detectors read what it has written, so each payload is parsed once;
+without the archive they decode the topic themselves. Each detector filters to
+its own rows before its watermark, so each rule keeps its own watermark (a union of
+detectors in one query would share the slowest). Every query has its own checkpoint
+folder; restarting with the same folders resumes from the stored offsets and window state.
 """
 
 from __future__ import annotations
@@ -13,12 +14,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from authwatch.functions.schema import (
     ALERT_COLUMNS,
+    ALERT_KEYS,
     ARCHIVE_COLUMNS,
     COUNT_COLUMNS,
+    COUNT_KEYS,
+    EVENT_SCHEMA,
+    KEYED_ALERTS,
+    KEYED_COUNTS,
     MAX_AHEAD_SECONDS,
     WATERMARK_DELAY,
     WINDOW,
@@ -26,9 +33,11 @@ from authwatch.functions.schema import (
 from authwatch.operators import decode as dec
 from authwatch.operators import detect, serving
 from authwatch.operators.changelog import latest
-from authwatch.session import path_exists
+from authwatch.operators.rolling import rolling_bursts
+from authwatch.session import file_system, path_exists
+from authwatch.sources.keyed import KeyedTable
 from authwatch.sources.topic import read_topic
-from authwatch.streaming.sinks import ChangelogSink, UpsertSink, jdbc_writer
+from authwatch.streaming.sinks import ChangelogSink, ListedSink, UpsertSink, jdbc_writer
 
 
 def decoded_stream(raw: DataFrame) -> DataFrame:
@@ -71,11 +80,29 @@ def guard_archive(spark: SparkSession, archive_path: str, checkpoint: str) -> No
         )
 
 
+def archived_stream(spark: SparkSession, path: str) -> DataFrame:
+    """The decoded events of an archive as a stream, each once.
+
+    The stream follows the log of the archive query, so it never sees files of an unfinished batch.
+    """
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+    schema = T.StructType([*EVENT_SCHEMA.fields, *(T.StructField(name, T.TimestampType()) for name in ("event_time", "broker_time"))])
+    return spark.readStream.schema(schema).parquet(path)
+
+
+def matched_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Events of listed addresses as a stream; each batch of them appears whole."""
+    fs, folder = file_system(spark, path)
+    fs.mkdirs(folder)
+    return spark.readStream.schema("ip string, event_time timestamp").parquet(f"{path}/*")
+
+
 def start_archive(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append every decoded row, malformed and late ones included, to Parquet."""
+    """Append every decoded row, malformed and late ones included, to Parquet, with its broker time."""
     guard_archive(events.sparkSession, path, checkpoint)
     writer = (
-        events.select(*ARCHIVE_COLUMNS)
+        events.select(*ARCHIVE_COLUMNS, "broker_time")
         .writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
@@ -117,6 +144,9 @@ class Layout:
     rejected: str = ""
     reports: str = ""
     upserts: str = ""
+    count_upserts: str = ""
+    matches: str = ""
+    rolling: str = ""
     checkpoints: str = ""
 
     def __post_init__(self):
@@ -127,20 +157,39 @@ class Layout:
         self.rejected = self.rejected or f"{r}/serving/rejected"
         self.reports = self.reports or f"{r}/serving/batch_reports"
         self.upserts = self.upserts or f"{r}/serving/alerts_by_key"
+        self.count_upserts = self.count_upserts or f"{r}/serving/event_counts_by_key"
+        self.matches = self.matches or f"{r}/blocklist_matches"
+        self.rolling = self.rolling or f"{r}/serving/rolling_bursts"
         self.checkpoints = self.checkpoints or f"{r}/checkpoints"
 
+    def keyed_alerts(self, spark: SparkSession) -> KeyedTable:
+        """Alerts by (window, ip, rule), as the job keeps them with ``upsert``."""
+        return KeyedTable(spark, self.upserts, ALERT_KEYS, KEYED_ALERTS)
+
+    def keyed_counts(self, spark: SparkSession) -> KeyedTable:
+        """Event counts by (window, action), as the job keeps them with ``upsert``."""
+        return KeyedTable(spark, self.count_upserts, COUNT_KEYS, KEYED_COUNTS)
+
 
 @dataclass
 class Pipeline:
-    """Which queries to run and where their outputs go."""
+    """Which queries to run and where their outputs go.
+
+    ``blocklist`` is fixed while the job runs. ``blocklist_path`` names a folder of entries
+    (ip, added_at) instead, to which new ones can be added at any time. With ``upsert`` results
+    are kept by key; ``reject`` then keeps out rows that break the rules of the serving tables.
+    """
 
     layout: Layout
     blocklist: DataFrame | None = None
+    blocklist_path: str | None = None
     archive: bool = True
     burst: bool = True
     blacklist: bool = True
     counts: bool = True
+    rolling: bool = False
     upsert: bool = False
+    reject: bool = False
     reports: bool = False
     jdbc_url: str | None = None
     jdbc_properties: dict[str, str] | None = None
@@ -151,7 +200,7 @@ class Pipeline:
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         """Start the selected queries over a Kafka-shaped record stream."""
-        if self.blacklist and self.blocklist is None:
+        if self.blacklist and self.blocklist is None and self.blocklist_path is None:
             raise ValueError("the blocklist detector needs a blocklist")
         self._spark = raw.sparkSession
         # Forget queries that ended earlier in this session, so that waiting
@@ -163,6 +212,7 @@ class Pipeline:
         started = []
         if self.archive:
             started.append(start_archive(events, lay.archive, f"{cp}/archive", self.trigger))
+            events = archived_stream(self._spark, lay.archive)
         alert_writer = count_writer = None
         if self.jdbc_url:
             # The database tables hold the serving columns; it fills id and created_at.
@@ -180,28 +230,37 @@ class Pipeline:
 
         def alert_sink(name: str):
             if self.upsert:
-                return UpsertSink(f"{lay.upserts}/query={name}", ALERT_COLUMNS)
+                return UpsertSink(lay.keyed_alerts(self._spark), serving.conform_alerts if self.reject else None, f"{lay.rejected}/alerts/query={name}")
             return ChangelogSink(name, **alert_sink_args, writer_number=["burst", "blacklist"].index(name))
 
         if self.burst:
             started.append(start_batches("burst", burst_stream(events), alert_sink("burst"), f"{cp}/burst", self.trigger))
         if self.blacklist:
-            started.append(
-                start_batches(
-                    "blacklist", blacklist_stream(events, self.blocklist), alert_sink("blacklist"), f"{cp}/blacklist", self.trigger
-                )
-            )
+            if self.blocklist_path:
+                listed = ListedSink(self.blocklist_path, lay.matches)
+                started.append(start_batches("listed", detector_input(events), listed, f"{cp}/listed", self.trigger))
+                hits = detect.listed_alerts(matched_stream(self._spark, lay.matches), watermark=WATERMARK_DELAY)
+            else:
+                hits = blacklist_stream(events, self.blocklist)
+            started.append(start_batches("blacklist", hits, alert_sink("blacklist"), f"{cp}/blacklist", self.trigger))
+        if self.rolling:
+            sink = ChangelogSink("rolling", lay.rolling, ["ip", "started", "ended", "failures", "peak", "severity", "over"], sensor=self.sensor)
+            started.append(start_batches("rolling", rolling_bursts(detector_input(events)), sink, f"{cp}/rolling", self.trigger))
         if self.counts:
-            sink = ChangelogSink(
-                "counts",
-                lay.counts,
-                COUNT_COLUMNS,
-                conform=serving.conform_event_counts,
-                rejected_path=f"{lay.rejected}/event_counts",
-                report_path=lay.reports if self.reports else None,
-                sensor=self.sensor,
-                writer=count_writer,
-            )
+            if self.upsert:
+                table = lay.keyed_counts(self._spark)
+                sink = UpsertSink(table, serving.conform_event_counts if self.reject else None, f"{lay.rejected}/event_counts/query=counts")
+            else:
+                sink = ChangelogSink(
+                    "counts",
+                    lay.counts,
+                    COUNT_COLUMNS,
+                    conform=serving.conform_event_counts,
+                    rejected_path=f"{lay.rejected}/event_counts",
+                    report_path=lay.reports if self.reports else None,
+                    sensor=self.sensor,
+                    writer=count_writer,
+                )
             started.append(start_batches("counts", counts_stream(events), sink, f"{cp}/counts", self.trigger))
         self.queries = started
         return started

@@ -51,7 +51,7 @@ def test_late_events_match_brute_force(spark):
     listed = {"10.66.66.6"}
     blocklist = spark.createDataFrame([("10.66.66.6", "x")], "ip string, list_name string")
     # Several ranges so that the maximum of earlier ranges is used.
-    out = topic_stats.late_events(topic(spark, items), blocklist, partitions=7)
+    out = topic_stats.late_events(topic(spark, items), blocklist)
     got = {(r.record_id, r.detector) for r in out.collect()}
     assert got == _brute_late(items, listed)
     assert out.where(F.col("lateness_us") < 0).count() == 0

@@ -145,3 +145,70 @@ def burst_thresholds(
         F.sum(F.coalesce("ips", F.lit(0))).over(so_far).alias("n_ips"),
     )
     return totals.select("window_seconds", F.explode("thresholds").alias("threshold"), "n_alerts", "n_high", "n_ips")
+
+
+def incident_evidence(alerts: DataFrame, archive: DataFrame, blocklist: DataFrame) -> DataFrame:
+    """What the address of each incident did meanwhile, by the archive, and the lists it is on.
+
+    Incidents meet the events of their address hour by hour, so a busy address is spread over the
+    hours of its incidents.
+    """
+    incidents = alert_incidents(alerts).select("ip", "started", "ended")
+    hour = lambda moment: F.floor(F.unix_seconds(moment) / 3600)
+    hours = incidents.withColumn("hour", F.explode(F.sequence(hour("started"), hour("ended"))))
+    events = archive.select("ip", "event_time", "action", "port", hour("event_time").alias("hour"))
+    during = (F.col("event_time") >= F.col("started")) & (F.col("event_time") < F.col("ended"))
+    login_time = F.when(F.col("action") == LOGIN, F.col("event_time"))
+    found = events.join(hours, ["ip", "hour"]).where(during).groupBy("ip", "started").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if(F.col("action") == FAILED_LOGIN).alias("n_failed"),
+        F.count(login_time).alias("n_ok"),
+        F.min(login_time).alias("first_ok"),
+        F.sort_array(F.collect_set("port")).alias("ports"),
+    )
+    lists = blocklist.groupBy("ip").agg(F.sort_array(F.collect_set("list_name")).alias("lists"))
+    evidence = incidents.join(found, ["ip", "started"], "left").join(lists, "ip", "left")
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("n_events", "n_failed", "n_ok")]
+    return evidence.select(
+        "ip",
+        "started",
+        "ended",
+        *counts,
+        "first_ok",
+        F.coalesce("ports", F.array().cast("array<int>")).alias("ports"),
+        F.coalesce("lists", F.array().cast("array<string>")).alias("lists"),
+    )
+
+
+def unusual_hours(archive: DataFrame, days: int = 7) -> DataFrame:
+    """Events per hour and action beside their usual number at that hour, the median of the ``days`` before.
+
+    Earlier hours without any event are left out, as nothing may have been recorded then. In the others an
+    action without events counts as 0.
+    """
+    used = archive.where(F.col("action").isNotNull() & F.col("event_time").isNotNull())
+    hour = F.floor(F.unix_seconds("event_time") / 3600)
+    counts = used.groupBy(hour.alias("hour"), "action").agg(F.count(F.lit(1)).alias("events"), F.count_distinct("ip").alias("n_ips"))
+    later = F.explode(F.sequence(F.col("hour") + 24, F.col("hour") + 24 * days, F.lit(24).cast("long"))).alias("hour")
+    past = counts.select("action", F.col("events").alias("past"), later).groupBy("hour", "action").agg(F.collect_list("past").alias("past"))
+    recorded = counts.select("hour").distinct().select(later).groupBy("hour").agg(F.count(F.lit(1)).alias("n_days"))
+    seen = counts.join(past, ["hour", "action"], "left").join(recorded, "hour", "left")
+    n_days = F.coalesce("n_days", F.lit(0))
+    past = F.coalesce("past", F.array().cast("array<bigint>"))
+    in_order = F.sort_array(F.concat(past, F.array_repeat(F.lit(0).cast("long"), (n_days - F.size(past)).cast("int"))))
+    middle = F.get("in_order", F.floor((F.col("n_days") - 1) / 2)) + F.get("in_order", F.floor(F.col("n_days") / 2))
+    usual = F.when(F.col("n_days") > 0, middle / 2)
+    return (
+        seen.withColumn("in_order", in_order)
+        .withColumn("n_days", n_days)
+        .withColumn("usual", usual)
+        .select(
+            F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+            "action",
+            "events",
+            "n_ips",
+            "n_days",
+            "usual",
+            F.when(F.col("usual") != 0, F.col("events") / F.col("usual")).alias("ratio"),
+        )
+    )

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from authwatch.operators import attacks
+from authwatch.functions.columns import utc_date
+from authwatch.operators import attacks, busiest
+from authwatch.session import run_dir
 from authwatch.sources.tables import read_table
 
 
@@ -83,3 +86,51 @@ WITH g AS (
 SELECT t.window_seconds, t.threshold, count(*) AS n_alerts, count(*) FILTER (c > 10) AS n_high, count(DISTINCT ip) AS n_ips
 FROM t JOIN g ON g.window_seconds = t.window_seconds AND c > threshold GROUP BY 1, 2
 """
+
+
+def incident_evidence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each incident with what its address did meanwhile and the blocklists it is on."""
+    archive, blocklist = (read_table(spark, tables_dir, name) for name in ("event_archive", "blocked_ips"))
+    return attacks.incident_evidence(read_table(spark, tables_dir, "alerts"), archive, blocklist)
+
+
+INCIDENT_EVIDENCE_SQL = f"""
+WITH incidents AS (SELECT ip, started, ended FROM ({ALERT_INCIDENTS_SQL})),
+found AS (
+  SELECT i.ip, started, count(*) AS n_events, count(*) FILTER (WHERE action = 'login_fail') AS n_failed,
+         count(*) FILTER (WHERE action = 'login_ok') AS n_ok, min(event_time) FILTER (WHERE action = 'login_ok') AS first_ok,
+         list_sort(list(DISTINCT port) FILTER (WHERE port IS NOT NULL)) AS ports
+  FROM incidents i JOIN event_archive e ON e.ip = i.ip AND e.event_time >= started AND e.event_time < ended GROUP BY 1, 2
+), listed AS (SELECT ip, list_sort(list(DISTINCT list_name)) AS lists FROM blocked_ips GROUP BY ip)
+SELECT i.ip, i.started, i.ended, coalesce(n_events, 0) AS n_events, coalesce(n_failed, 0) AS n_failed, coalesce(n_ok, 0) AS n_ok,
+       first_ok, coalesce(ports, []) AS ports, coalesce(lists, []) AS lists
+FROM incidents i LEFT JOIN found f ON f.ip = i.ip AND f.started = i.started LEFT JOIN listed l ON l.ip = i.ip
+"""
+
+
+def unusual_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours whose events per action differ from the usual level at that time of day."""
+    return attacks.unusual_hours(read_table(spark, tables_dir, "event_archive"))
+
+
+UNUSUAL_HOURS_SQL = """
+WITH used AS (SELECT *, time_bucket(INTERVAL 1 HOUR, event_time) AS h FROM event_archive WHERE action IS NOT NULL AND event_time IS NOT NULL),
+counts AS (SELECT h, action, count(*) AS events, count(DISTINCT ip) AS n_ips FROM used GROUP BY 1, 2),
+earlier AS (
+  SELECT c.h, c.action, p.h AS past_hour FROM counts c, (SELECT DISTINCT h FROM counts) p
+  WHERE p.h IN (SELECT c.h - d * INTERVAL 24 HOUR FROM range(1, 8) r(d))
+), usual AS (
+  SELECT e.h, e.action, count(*) AS n_days, median(coalesce(p.events, 0)) AS usual
+  FROM earlier e LEFT JOIN counts p ON p.h = e.past_hour AND p.action = e.action GROUP BY 1, 2
+)
+SELECT c.h AS hour_start, c.action, events, n_ips, coalesce(n_days, 0) AS n_days, usual, events / nullif(usual, 0) AS ratio
+FROM counts c LEFT JOIN usual u ON u.h = c.h AND u.action = c.action
+"""
+
+
+def busiest_sources_job(spark: SparkSession, tables_dir: str, summaries_path: str | None = None) -> DataFrame:
+    """Per UTC day the addresses that sent at least a hundredth of the events, from stored hourly summaries."""
+    path = summaries_path or run_dir(spark, "hourly_sources")
+    busiest.hourly_summaries(read_table(spark, tables_dir, "event_archive")).write.parquet(path)
+    found = busiest.busiest_sources(spark.read.parquet(path), utc_date("hour_start"))
+    return found.select(F.col("period").alias("day"), "ip", "events", "total")

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authwatch.functions.columns import in_range
+from authwatch.functions.columns import in_range, to_micros
 from authwatch.operators import archive as arch
 from authwatch.operators import changelog, serving
 from authwatch.operators.dashboard import table_counts
 from authwatch.session import run_dir
+from authwatch.sources.keyed import HISTORY, LIVE, KeyedTable
 from authwatch.sources.tables import read_table
 
 
@@ -152,3 +156,59 @@ SEED_RELOAD_SQL = """
 SELECT 'alerts' AS table_name, count(*) AS n_rows FROM alerts
 UNION ALL SELECT 'event_counts', count(*) FROM event_counts
 """
+
+
+def upkept_tables(spark: SparkSession, location: str) -> dict[str, KeyedTable]:
+    """The serving tables as upkeep leaves them: one row per result, in slices of time."""
+    keys = {
+        "alerts": ["sensor", "window_start", "window_end", "ip", "rule"],
+        "event_counts": ["sensor", "window_start", "window_end", "action"],
+    }
+    types = {
+        "alerts": "id long, sensor string, window_start timestamp, window_end timestamp, ip string, rule string, count int, severity string, created_at timestamp",
+        "event_counts": "id long, sensor string, window_start timestamp, window_end timestamp, action string, count int, created_at timestamp",
+    }
+    return {name: KeyedTable(spark, f"{location}/{name}", keys[name], types[name]) for name in keys}
+
+
+def serving_upkeep_job(
+    spark: SparkSession, tables_dir: str, now: dt.datetime | None = None, keep: dt.timedelta = dt.timedelta(days=7), location: str | None = None
+) -> DataFrame:
+    """Upkeep of the live tables: the final row of each result stays, and old results move to history.
+
+    The rows of the serving tables are merged by key into the tables at ``location``, by default new
+    ones. Results whose window ended before ``now`` minus ``keep`` are history; ``now`` is by default the latest insert.
+    """
+    tables = upkept_tables(spark, location or run_dir(spark, "upkept"))
+    served = {name: read_table(spark, tables_dir, name) for name in tables}
+    if now is None:
+        inserts = [rows.agg(F.unix_micros(F.max("created_at"))).first()[0] for rows in served.values()]
+        latest_insert = max((moment for moment in inserts if moment is not None), default=None)
+    else:
+        latest_insert = to_micros(now)
+    results = []
+    for name, table in tables.items():
+        table.upsert(served[name])
+        if latest_insert is not None:
+            table.retain(latest_insert - int(keep.total_seconds() * 1_000_000))
+        version = table.version()
+        for place in (LIVE, HISTORY):
+            rows = table.read(place=place, version=version)
+            results.append(rows.select(F.lit(name).alias("table_name"), "id", "window_start", F.lit(place).alias("place")))
+    return reduce(DataFrame.unionByName, results)
+
+
+SERVING_UPKEEP_SQL = """
+WITH latest AS (SELECT max(created_at) AS now FROM (SELECT created_at FROM alerts UNION ALL SELECT created_at FROM event_counts)),
+ranked AS (
+  SELECT 'alerts' AS table_name, id, window_start, window_end,
+         row_number() OVER (PARTITION BY sensor, window_start, window_end, ip, rule ORDER BY count DESC, created_at DESC NULLS LAST, id DESC) AS n
+  FROM alerts
+  UNION ALL
+  SELECT 'event_counts', id, window_start, window_end,
+         row_number() OVER (PARTITION BY sensor, window_start, window_end, action ORDER BY count DESC, created_at DESC NULLS LAST, id DESC)
+  FROM event_counts
+)
+SELECT table_name, id, window_start, CASE WHEN window_end < now - INTERVAL 168 HOUR THEN 'history' ELSE 'live' END AS place
+FROM ranked, latest WHERE n = 1
+"""

@@ -44,8 +44,22 @@ def _encoding(data: bytes):
 
 
 @lru_cache(maxsize=2)
-def _token_bytes(data: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in _ranks(data).items()}
+def _token_bytes(data: bytes) -> pa.Array:
+    """The bytes of each token, at the place of its id."""
+    ranks = _ranks(data)
+    table = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return pa.array(table, pa.binary())
+
+
+def _decoded(ids: pa.ListArray, data: bytes) -> pa.Array:
+    """The bytes that lists of ids stand for: those of all tokens in a row, cut where the lists end."""
+    first, last = ids.offsets[0].as_py(), ids.offsets[-1].as_py()
+    tokens = _token_bytes(data).take(ids.values.slice(first, last - first))
+    ends = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1]
+    cuts = np.ascontiguousarray(ends[ids.offsets.to_numpy() - first])
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(cuts), tokens.buffers()[2]])
 
 
 def _assembled(docs: pa.Table, words: Words, ids: pa.Array) -> pa.Table:
@@ -61,29 +75,36 @@ def _assembled(docs: pa.Table, words: Words, ids: pa.Array) -> pa.Table:
     return pa.table({"doc_id": column(docs, "doc_id"), "ids": pa.ListArray.from_arrays(bounds, flat[places])})
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``(doc_id, ids)`` by the contents of a file of token ranks."""
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
+    """``(doc_id, ids)`` by the contents of a file of token ranks.
+
+    With ``decoded``, the ids are decoded again in the same step, as ``decode`` does.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def word_ids(words: list[bytes]) -> pa.Array:
-        encoding = _encoding(shared.value)
+        # A block without words asks for nothing and needs no vocabulary.
+        encoding = _encoding(shared.value) if words else None
         return pa.array([encoding.encode_ordinary(w.decode()) for w in words], pa.list_(pa.int32()))
 
-    return with_answers(in_blocks(docs), word_ids, _assembled, "doc_id long, ids array<int>", symbols=True)
+    def combine(docs: pa.Table, words: Words, ids: pa.Array) -> pa.Table:
+        out = _assembled(docs, words, ids)
+        return out.append_column("decoded", _decoded(column(out, "ids"), shared.value)) if decoded else out
+
+    schema = "doc_id long, ids array<int>" + (", decoded binary" if decoded else "")
+    return with_answers(in_blocks(docs), word_ids, combine, schema, symbols=True)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` with ``decoded``, the bytes its ``ids`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
-    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _token_bytes(shared.value)
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column("ids"), shared.value)], [*batch.schema.names, "decoded"])
 
     fields = ", ".join(f"`{name}` {kind}" for name, kind in encoded.dtypes)
-    return encoded.mapInArrow(decoded, f"{fields}, decoded binary")
+    return encoded.mapInArrow(added, f"{fields}, decoded binary")
 
 
 def read_ranks(tokenizers: str | None = None) -> bytes:
@@ -94,7 +115,7 @@ def read_ranks(tokenizers: str | None = None) -> bytes:
 
 def digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Length and checksum of each document's ids, and the checksum of their decoded bytes."""
-    both = decode(encode(docs, ranks), ranks)
+    both = encode(docs, ranks, decoded=True)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -160,7 +160,7 @@ def linked_sets(sets: DataFrame) -> DataFrame:
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``(doc_id, n_shingles, component_id)``: the smallest ``doc_id`` that links reach."""
-    sized = written(_with_prefixes(docs), "shingle-sets")
+    sized = written(_with_prefixes(docs), "shingle-sets", free=True)
     possible = sized.where("id is not null").groupBy("id")
     copies = possible.agg(F.min("doc_id").alias("first"), F.any_value("members").alias("members"), F.any_value("prefix").alias("prefix"))
     copies = written(copies, "distinct-sets")

@@ -256,7 +256,7 @@ def exact_copies(windows: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every place of a repeated passage: ``doc_id``, ``start_word``, ``n_words``,
     ``kept_doc_id`` (the document that keeps it) and ``removed``."""
-    found = written(candidates(docs), "passage-candidates")
+    found = written(candidates(docs), "passage-candidates", free=True)
     windows = found.where("id IS NULL").select("block", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "start_word", "windows")
     exact = exact_copies(windows)
     exact = exact.withColumns({name: F.nullif(name, F.lit(NO_ID)) for name in ("doc_id", "kept_doc_id")})

@@ -12,12 +12,17 @@ def documents(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "documents")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, free: bool = False) -> DataFrame:
     """``df`` written to a fresh folder of the shared work folder and read back.
 
     Later steps read the files, so a lost executor never repeats the work that
-    led to them, and rows keep the ids and order they were written with.
+    led to them, and rows keep the ids and order they were written with. Nothing needs
+    the shuffle files of that work any more. Spark deletes them when the driver collects its
+    garbage; ``free`` asks for that at once, which pays after large shuffles.
     """
-    path = run_dir(df.sparkSession, name)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if free:
+        spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)

@@ -23,6 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+BLOCK_BITS = 11
+LONG_TEXT = 32_768  # bytes
+
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _ALNUM = np.array([chr(c).isalnum() and c < 128 for c in range(256)])
@@ -75,13 +78,19 @@ def split_words(texts: pa.Array, wide_space: bool = True, symbols: bool = False)
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
 
 
-def in_blocks(docs: DataFrame, bits: int = 11) -> DataFrame:
-    """``(block, doc_id, text)`` with NULL texts empty; ``2**bits`` neighbours in storage share a block.
+def in_blocks(docs: DataFrame) -> DataFrame:
+    """``(block, doc_id, text)`` with NULL texts empty; neighbours in storage share a block.
 
-    ``docs`` must come in the same order each time they are read, as tables do.
+    A block holds at most ``2**BLOCK_BITS`` texts. Longer texts form blocks of their own, of
+    half as many each time their length doubles, so a block stays below 128 MB unless
+    one text alone is longer. ``docs`` must come in the same order each time they are read,
+    as tables do.
     """
-    block = F.shiftright(F.monotonically_increasing_id(), bits)
-    return docs.select(block.alias("block"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.coalesce("text", F.lit(""))
+    doublings = F.ceil(F.log2(F.octet_length(text) / F.lit(LONG_TEXT))).cast("int")
+    longer = F.least(F.greatest(F.coalesce(doublings, F.lit(0)), F.lit(0)), F.lit(BLOCK_BITS))
+    neighbours = F.call_function("shiftright", F.monotonically_increasing_id(), F.lit(BLOCK_BITS) - longer)
+    return docs.select((neighbours * (BLOCK_BITS + 1) + longer).alias("block"), "doc_id", text.alias("text"))
 
 
 def column(table: pa.Table, name: str) -> pa.Array:

@@ -70,7 +70,7 @@ def _with_prefixes(docs: DataFrame) -> DataFrame:
     return with_counts(docs, chosen, "doc_id long, n_shingles long, id binary, members binary, prefix array<long>")
 
 
-def _links(left: list[tuple[bytes, np.ndarray]], right: list[tuple[bytes, np.ndarray]] | None) -> list[tuple[bytes, bytes]]:
+def links_between(left: list[tuple[bytes, np.ndarray]], right: list[tuple[bytes, np.ndarray]] | None) -> list[tuple[bytes, bytes]]:
     """Linked sets within a group, or between two groups; enough of them to connect all that link."""
     other = left if right is None else right
     union, place = np.unique(np.concatenate([s for _, s in other]), return_inverse=True)
@@ -122,14 +122,14 @@ def linked_sets(sets: DataFrame) -> DataFrame:
     """``(id, component)`` for sets that link with another; ``sets`` are distinct (id, members, prefix)."""
 
     def within(table: pa.Table) -> pa.Table:
-        found = _links(_members(column(table, "id").to_pylist(), column(table, "members").to_pylist()), None)
+        found = links_between(_members(column(table, "id").to_pylist(), column(table, "members").to_pylist()), None)
         return pa.Table.from_batches([_link_table(found)])
 
     def between(batches):
         for batch in batches:
             found = []
             for row in batch.to_pylist():
-                found += _links(_members(row["ids"], row["sets"]), _members(row["other_ids"], row["other_sets"]))
+                found += links_between(_members(row["ids"], row["sets"]), _members(row["other_ids"], row["other_sets"]))
             yield _link_table(found)
 
     # The most widely shared prefix shingle is the one that a family has in common.

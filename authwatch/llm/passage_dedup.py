@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.components import components
+from authwatch.llm.ngram_jaccard import links_between
 from authwatch.llm.shingles import FACTOR, SHINGLE, with_counts
 from authwatch.llm.tables import documents, written
 from authwatch.llm.words import column
@@ -44,6 +45,7 @@ SIMILARITY = 0.75
 REACH = 12  # shingles on either side that a cut is the least of
 HASHES = 24
 SHARES = 16
+PART = 64  # paragraphs of a band that are compared at once
 NO_ID = -(2**63)  # stands for a NULL id, which comes first
 
 
@@ -121,10 +123,13 @@ def _signature(members: np.ndarray) -> np.ndarray:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """What can repeat: paragraphs with their distinct shingles, and rows without an ``id`` with the hashes of ``_windows``."""
+    """What can repeat: paragraphs, and rows without an ``id`` with the hashes of ``_windows``.
+
+    The first place of a paragraph in a block of documents has its distinct shingles.
+    """
 
     def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
-        places, ids, members, windows = [], [], [], []
+        places, ids, members, windows, known = [], [], [], [], set()
         for row, (text, count) in enumerate(zip(texts, counts)):
             for start, hashes in _windows(text, count > 1):
                 windows.append(hashes)
@@ -137,9 +142,11 @@ def candidates(docs: DataFrame) -> DataFrame:
                 parts |= {(start, end), *zip(cuts[:-1], cuts[1:])}
             for first, last in sorted(parts):
                 # 32 bits tell the shingles of two paragraphs apart.
-                members.append(np.unique(text[first:last].astype(np.uint32)))
+                one = np.unique(text[first:last].astype(np.uint32))
+                ids.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest())
+                members.append(one[:0] if ids[-1] in known else one)
+                known.add(ids[-1])
                 windows.append(np.zeros(0, np.uint64))
-                ids.append(hashlib.blake2b(members[-1].tobytes(), digest_size=16).digest())
                 places.append((row, first, last - first + SHINGLE - 1))
         row, start_word, n_words = np.array(places, dtype=np.int64).reshape(-1, 3).T
 
@@ -263,18 +270,53 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return exact.unionByName(near_copies(found.where("id IS NOT NULL")))
 
 
-def near_copies(found: DataFrame) -> DataFrame:
-    """The places of paragraphs that are alike in several documents."""
-    distinct = found.groupBy("id").agg(F.any_value("members").alias("members"))
-    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>"), "distinct-paragraphs")
-    keys = distinct.select("id", F.explode("bands").alias("band"))
+def _sets(rows: pa.RecordBatch, ids: str, sets: str, row: int) -> list[tuple[bytes, np.ndarray]]:
+    return list(zip(rows.column(ids)[row].as_py(), (one.values.to_numpy().view(np.uint32) for one in rows.column(sets)[row].values)))
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the two parts of a band in each row, or within one part."""
+    for batch in batches:
+        found = []
+        for row, (part, other) in enumerate(zip(batch.column("part").to_pylist(), batch.column("other").to_pylist())):
+            left = _sets(batch, "ids", "sets", row)
+            found += links_between(left, None if part == other else _sets(batch, "other_ids", "other_sets", row))
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+
+def _alike(distinct: DataFrame) -> DataFrame:
+    """``(id, component)`` of the paragraphs that are alike, by comparing those that collide in a band.
+
+    Each paragraph first meets the least one of its bands, which joins most copies. Where a
+    band still holds several components, all its paragraphs meet, in parts of ``PART``, so no link is lost.
+    """
+    keys = written(distinct.select("id", F.explode("bands").alias("band")), "paragraph-bands")
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     pairs = keys.join(first, "band").where("id <> other").select("id", "other").distinct()
     members = distinct.select("id", "members")
     both = pairs.join(members, "id").join(members.toDF("other", "other_members"), "other")
     common = F.size(F.array_intersect("members", "other_members"))
     alike = common >= SIMILARITY * (F.size("members") + F.size("other_members") - common)
-    linked = components(both.where(alike).select(F.col("id").alias("a"), F.col("other").alias("b")))
+    near = written(both.where(alike).select(F.col("id").alias("a"), F.col("other").alias("b")), "paragraph-links")
+    joined = components(near)
+
+    labelled = keys.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    several = several.where("low <> high").select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    dealt = keys.join(several, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    both = F.struct("id", "members")
+    parts = dealt.groupBy("band", "parts", "part").agg(F.collect_list(both).alias("all"))
+    parts = written(parts.select("band", "parts", "part", F.col("all.id").alias("ids"), F.col("all.members").alias("sets")), "band-parts")
+    later = parts.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("other"))
+    met = later.join(parts.select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")), ["band", "other"])
+    return components(near.unionByName(met.mapInArrow(_compared, "a binary, b binary")))
+
+
+def near_copies(found: DataFrame) -> DataFrame:
+    """The places of paragraphs that are alike in several documents."""
+    distinct = found.where(F.size("members") > 0).groupBy("id").agg(F.any_value("members").alias("members"))
+    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>"), "distinct-paragraphs", free=True)
+    linked = _alike(distinct)
     placed = found.select("doc_id", "start_word", "n_words", "id").join(linked, "id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "id"))
     place = F.struct("doc_id", "start_word")

@@ -126,6 +126,9 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, batch in enumerate(batches):
         if not batch.num_rows:
             continue
+        # Longer texts lie between those of other blocks.
+        order = np.argsort(batch.column("block").to_numpy(), kind="stable")
+        batch = batch.take(pa.array(order))
         used, starts = np.unique(batch.column("block").to_numpy(), return_index=True)
         ends = np.append(starts, batch.num_rows)[1:]
         rows = batch.drop_columns(["block"])

@@ -1,10 +1,12 @@
 """Encoding, decoding and counting against the tokenizer libraries."""
 
+import hashlib
 import os
 
 from tokenizers import Tokenizer
 
 from authwatch.llm import byte_bpe, token_counts
+from authwatch.llm.words import in_blocks
 from tests.llm.texts import ODD, table
 
 ROWS = [*ODD, (7, "a   b\n\n c <|endoftext|>hi"), (8, "it's 12 o'clock    Σ é́"), (9, "long " * 3000)]
@@ -32,3 +34,14 @@ def test_tables_without_any_word(spark):
     ranks = byte_bpe.read_ranks()
     assert [r.ids for r in byte_bpe.encode(table(spark, [(1, None), (2, "")]), ranks).collect()] == [[], []]
     assert byte_bpe.encode(table(spark, ODD).limit(0), ranks).count() == 0
+
+
+def test_long_texts_form_blocks_of_their_own(spark):
+    """Long and short texts in turn, one longer than a block may be of."""
+    ranks = byte_bpe.read_ranks()
+    rows = [(i, f"text {i} " * (10 if i % 3 else 2000 * i)) for i in range(60)] + [(60, "a b " * 20_000_000)]
+    docs = table(spark, rows)
+    blocks = in_blocks(docs).selectExpr("block", "length(text) AS size").groupBy("block").sum("size").collect()
+    assert len(blocks) > 3 and sorted(r[1] for r in blocks)[-2] < 2**27
+    found = byte_bpe.encode(docs, ranks, decoded=True).selectExpr("doc_id", "sha2(decoded, 256) AS sum").collect()
+    assert {r.doc_id: r.sum for r in found} == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in rows}

@@ -287,29 +287,37 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _alike(distinct: DataFrame) -> DataFrame:
     """``(id, component)`` of the paragraphs that are alike, by comparing those that collide in a band.
 
-    Each paragraph first meets the least one of its bands, which joins most copies. Where a
-    band still holds several components, all its paragraphs meet, in parts of ``PART``, so no link is lost.
+    Each paragraph first meets the least one of its bands, which joins most copies. Where the
+    others of a band are still of several components, they all meet, in parts of ``PART``, so no link is lost.
     """
-    keys = written(distinct.select("id", F.explode("bands").alias("band")), "paragraph-bands")
+    keys = written(distinct.select("id", F.explode("bands").alias("band")), "paragraph-bands", free=True)
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
     pairs = keys.join(first, "band").where("id <> other").select("id", "other").distinct()
     members = distinct.select("id", "members")
     both = pairs.join(members, "id").join(members.toDF("other", "other_members"), "other")
     common = F.size(F.array_intersect("members", "other_members"))
     alike = common >= SIMILARITY * (F.size("members") + F.size("other_members") - common)
-    near = written(both.where(alike).select(F.col("id").alias("a"), F.col("other").alias("b")), "paragraph-links")
+    near = written(both.where(alike).select(F.col("id").alias("a"), F.col("other").alias("b")), "paragraph-links", free=True)
     joined = components(near)
 
-    labelled = keys.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    others = keys.join(first.where("n > 2").select("band", "other"), "band").where("id <> other").select("id", "band")
+    labelled = others.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     several = several.where("low <> high").select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    dealt = keys.join(several, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    both = F.struct("id", "members")
-    parts = dealt.groupBy("band", "parts", "part").agg(F.collect_list(both).alias("all"))
-    parts = written(parts.select("band", "parts", "part", F.col("all.id").alias("ids"), F.col("all.members").alias("sets")), "band-parts")
-    later = parts.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("other"))
-    met = later.join(parts.select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")), ["band", "other"])
-    return components(near.unionByName(met.mapInArrow(_compared, "a binary, b binary")))
+    several = written(several, "mixed-bands", free=True)
+
+    def parts(bands: DataFrame) -> DataFrame:
+        dealt = others.join(bands, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("id", "members")).alias("all"))
+        return grouped.select("band", "parts", "part", F.col("all.id").alias("ids"), F.col("all.members").alias("sets"))
+
+    nothing = [F.array().cast("array<binary>").alias("other_ids"), F.array().cast("array<array<int>>").alias("other_sets")]
+    whole = parts(several.where("parts = 1")).select("part", "ids", "sets", F.col("part").alias("other"), *nothing)
+    large = written(parts(several.where("parts > 1")), "band-parts", free=True)
+    later = large.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("other"))
+    met = later.join(large.select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")), ["band", "other"])
+    more = [rows.mapInArrow(_compared, "a binary, b binary") for rows in (whole, met)]
+    return components(near.unionByName(more[0]).unionByName(more[1]))
 
 
 def near_copies(found: DataFrame) -> DataFrame:

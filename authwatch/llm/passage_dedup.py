@@ -275,7 +275,10 @@ def _sets(rows: pa.RecordBatch, ids: str, sets: str, row: int) -> list[tuple[byt
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between the two parts of a band in each row, or within one part."""
+    """Links between the two parts of a band in each row, or within one part.
+
+    Paragraphs go by their component, so only links that join two components are given.
+    """
     for batch in batches:
         found = []
         for row, (part, other) in enumerate(zip(batch.column("part").to_pylist(), batch.column("other").to_pylist())):
@@ -307,9 +310,9 @@ def _alike(distinct: DataFrame) -> DataFrame:
     several = written(several, "mixed-bands", free=True)
 
     def parts(bands: DataFrame) -> DataFrame:
-        dealt = others.join(bands, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("id", "members")).alias("all"))
-        return grouped.select("band", "parts", "part", F.col("all.id").alias("ids"), F.col("all.members").alias("sets"))
+        dealt = labelled.join(bands, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("component", "members")).alias("all"))
+        return grouped.select("band", "parts", "part", F.col("all.component").alias("ids"), F.col("all.members").alias("sets"))
 
     nothing = [F.array().cast("array<binary>").alias("other_ids"), F.array().cast("array<array<int>>").alias("other_sets")]
     whole = parts(several.where("parts = 1")).select("part", "ids", "sets", F.col("part").alias("other"), *nothing)

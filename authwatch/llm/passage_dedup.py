@@ -43,13 +43,13 @@ PASSAGES = "doc_id long, start_word int, n_words int, kept_doc_id long, removed
 LEAST_WORDS = 50
 SIMILARITY = 0.75
 REACH = 12  # shingles on either side that a cut is the least of
-HASHES = 24
+HASHES = 48
 SHARES = 16
 PART = 64  # paragraphs of a band that are compared at once
 NO_ID = -(2**63)  # stands for a NULL id, which comes first
 
 
-def tuned_rows(similarity: float = SIMILARITY, hashes: int = HASHES, missed: float = 0.01) -> int:
+def tuned_rows(similarity: float = SIMILARITY, hashes: int = HASHES, missed: float = 0.001) -> int:
     """Most rows a band can have so that pairs at ``similarity`` are missed at most this often."""
     fitting = [r for r in range(1, hashes + 1) if hashes % r == 0 and (1 - similarity**r) ** (hashes // r) <= missed]
     return max(fitting, default=1)
@@ -270,7 +270,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return exact.unionByName(near_copies(found.where("id IS NOT NULL")))
 
 
-def _sets(rows: pa.RecordBatch, ids: str, sets: str, row: int) -> list[tuple[bytes, np.ndarray]]:
+def _sets(rows: pa.RecordBatch, ids: str, sets: str, row: int) -> list[tuple[int, np.ndarray]]:
     return list(zip(rows.column(ids)[row].as_py(), (one.values.to_numpy().view(np.uint32) for one in rows.column(sets)[row].values)))
 
 
@@ -284,7 +284,7 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, (part, other) in enumerate(zip(batch.column("part").to_pylist(), batch.column("other").to_pylist())):
             left = _sets(batch, "ids", "sets", row)
             found += links_between(left, None if part == other else _sets(batch, "other_ids", "other_sets", row))
-        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.binary()) for k in (0, 1)], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _alike(distinct: DataFrame) -> DataFrame:
@@ -293,17 +293,21 @@ def _alike(distinct: DataFrame) -> DataFrame:
     Each paragraph first meets the least one of its bands, which joins most copies. Where the
     others of a band are still of several components, they all meet, in parts of ``PART``, so no link is lost.
     """
-    keys = written(distinct.select("id", F.explode("bands").alias("band")), "paragraph-bands", free=True)
+    keys = distinct.select("id", F.size("members").alias("size"), F.explode("bands").alias("band"))
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
-    pairs = keys.join(first, "band").where("id <> other").select("id", "other").distinct()
+    shared = written(keys.join(first, "band").where("id <> other"), "shared-bands", free=True)
     members = distinct.select("id", "members")
+    # Sets whose sizes are too far apart cannot be alike, so theirs are not fetched.
+    sizes = distinct.select(F.col("id").alias("other"), F.size("members").alias("other_size"))
+    pairs = shared.select("id", "size", "other").distinct().join(sizes, "other")
+    pairs = pairs.where(F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")).select("id", "other")
     both = pairs.join(members, "id").join(members.toDF("other", "other_members"), "other")
     common = F.size(F.array_intersect("members", "other_members"))
     alike = common >= SIMILARITY * (F.size("members") + F.size("other_members") - common)
     near = written(both.where(alike).select(F.col("id").alias("a"), F.col("other").alias("b")), "paragraph-links", free=True)
     joined = components(near)
 
-    others = keys.join(first.where("n > 2").select("band", "other"), "band").where("id <> other").select("id", "band")
+    others = shared.where("n > 2").select("id", "band")
     labelled = others.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
     several = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     several = several.where("low <> high").select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
@@ -314,22 +318,24 @@ def _alike(distinct: DataFrame) -> DataFrame:
         grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("component", "members")).alias("all"))
         return grouped.select("band", "parts", "part", F.col("all.component").alias("ids"), F.col("all.members").alias("sets"))
 
-    nothing = [F.array().cast("array<binary>").alias("other_ids"), F.array().cast("array<array<int>>").alias("other_sets")]
+    nothing = [F.array().cast("array<long>").alias("other_ids"), F.array().cast("array<array<int>>").alias("other_sets")]
     whole = parts(several.where("parts = 1")).select("part", "ids", "sets", F.col("part").alias("other"), *nothing)
     large = written(parts(several.where("parts > 1")), "band-parts", free=True)
     later = large.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("other"))
     met = later.join(large.select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")), ["band", "other"])
-    more = [rows.mapInArrow(_compared, "a binary, b binary") for rows in (whole, met)]
+    more = [rows.mapInArrow(_compared, "a long, b long") for rows in (whole, met)]
     return components(near.unionByName(more[0]).unionByName(more[1]))
 
 
 def near_copies(found: DataFrame) -> DataFrame:
     """The places of paragraphs that are alike in several documents."""
     distinct = found.where(F.size("members") > 0).groupBy("id").agg(F.any_value("members").alias("members"))
-    distinct = written(distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>"), "distinct-paragraphs", free=True)
-    linked = _alike(distinct)
-    placed = found.select("doc_id", "start_word", "n_words", "id").join(linked, "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    signed = distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>").withColumnRenamed("id", "digest")
+    # Short numbers stand for the paragraphs from here on.
+    distinct = written(signed.withColumn("id", F.monotonically_increasing_id()), "distinct-paragraphs", free=True)
+    named = distinct.select("id", "digest").join(_alike(distinct), "id", "left")
+    named = named.select(F.col("digest").alias("id"), F.coalesce("component", "id").alias("component"))
+    placed = found.select("doc_id", "start_word", "n_words", "id").join(named, "id")
     place = F.struct("doc_id", "start_word")
     groups = placed.groupBy("component").agg(F.min(place).alias("kept"), F.max("doc_id").alias("last"))
     groups = groups.where(F.col("last") != F.col("kept.doc_id"))

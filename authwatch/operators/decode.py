@@ -24,16 +24,22 @@ from authwatch.functions.schema import (
 # part of the string: such a payload is a dirty record, not a broken one.
 JSON_OPTIONS = {"allowUnquotedControlChars": "true", "allowSingleQuotes": "false"}
 
-# A quoted "ts" value: Spark's JSON reader turns the strings "NaN" and
-# "Infinity" into numbers, but only a JSON number is a valid time.
-_QUOTED_TS = r'"ts"\s*:\s*"'
+# The number an "ip" field holds, as written.
+_IP_NUMBER = r'"ip"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+_END = '{"end":true}'
 
 
 def _payload_text(value: str | Column) -> Column:
+    """The payload as text; NULL if it cannot be exactly one JSON object.
+
+    The reader stops at the end of the first object, but text after it makes the payload invalid.
+    A payload with one closing brace, at its end, has none. Any other must be a list's only item before the end mark.
+    """
     c = F.col(value) if isinstance(value, str) else value
     text = c.cast("string")
-    # The reader stops at the end of the first object; text after it makes the payload invalid.
-    return F.when(text.rlike(r"\}\s*$"), text)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(f",{_END}]")), "array<struct<end: boolean>>", JSON_OPTIONS)
+    single = (F.size(items) == 2) & F.get(items, F.lit(1))["end"]
+    return F.when(text.rlike(r"^[^}]*+\}\s*$"), text).when(text.rlike(r"\}\s*$") & single, text)
 
 
 def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value") -> DataFrame:
@@ -54,8 +60,15 @@ def decode(raw: DataFrame, keep: list[str] | None = None, value: str = "value")
     parsed = raw.select(*keep, text.alias("_payload"), F.inline(F.array(F.from_json(text, EVENT_SCHEMA, JSON_OPTIONS))))
     ts = F.col("ts")
     non_finite = F.isnan(ts) | ts.isin(float("inf"), float("-inf"))
-    ts = F.when(non_finite & F.col("_payload").rlike(_QUOTED_TS), F.lit(None).cast("double")).otherwise(ts)
-    fields = [F.col(name) for name in EVENT_FIELDS[:-1]] + [ts.alias("ts")]
+    # The reader turns the strings "NaN" and "Infinity" into numbers too, but only a JSON number is a valid time.
+    # Read as text, the number keeps quotes that a string loses.
+    as_text = F.from_json("_payload", "ts string", JSON_OPTIONS)["ts"]
+    ts = F.when(non_finite & ~as_text.startswith('"'), F.lit(None).cast("double")).otherwise(ts)
+    # The reader rewrites a fraction or an exponent (12.50 as 12.5); the payload has its digits.
+    digits = F.filter(F.regexp_extract_all("_payload", F.lit(_IP_NUMBER)), lambda d: d.try_cast("double") == F.col("ip").try_cast("double"))
+    rewritten = F.col("ip").rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$")
+    ip = F.when(rewritten, F.coalesce(F.get(digits, F.lit(0)), "ip")).otherwise(F.col("ip"))
+    fields = [ip.alias("ip"), F.col("action"), F.col("port"), ts.alias("ts")]
     return parsed.select(*keep, *fields).withColumn("event_time", event_time("ts"))
 
 

@@ -30,6 +30,29 @@ def test_not_an_object_gives_nulls(spark):
         assert (r.ip, r.action, r.port, r.ts, r.us) == (None, None, None, None, None), raw
 
 
+def test_text_after_the_object_gives_nulls(spark):
+    # Payloads made up for the test: whole objects with something behind them.
+    for tail in [b' {"ip": "b"}', b" tail}", b"}", b', {"ip": "b"}', b'] [{"ip": "b"}']:
+        r = _decode_one(spark, b'{"ip": "a", "ts": 1.5}' + tail)
+        assert (r.ip, r.action, r.port, r.ts) == (None, None, None, None), tail
+    for field in [b'{"a": {"b": 1}}', b'"}"', b'"} {"', b"[{}, {}]"]:
+        r = _decode_one(spark, b'{"ip": "a", "ts": 1.5, "extra": ' + field + b"} \n")
+        assert (r.ip, r.ts) == ("a", 1.5), field
+
+
+def test_numeric_addresses_keep_their_digits(spark):
+    for digits in ["7", "12.50", "1.0", "1e3", "-2.5E-7", "12345678901234567890"]:
+        assert _decode_one(spark, f'{{"ip": {digits}, "ts": 1.5}}'.encode()).ip == digits
+    assert _decode_one(spark, b'{"ip": "12.50", "ts": 1.5}').ip == "12.50"
+
+
+def test_times_inside_nested_objects_do_not_count(spark):
+    r = _decode_one(spark, b'{"ip": "a", "extra": {"ts": "soon"}, "ts": NaN}')
+    assert math.isnan(r.ts)
+    r = _decode_one(spark, b'{"ip": "a", "extra": {"ts": NaN}, "ts": "NaN"}')
+    assert r.ts is None
+
+
 def test_raw_control_character_stays_in_the_string(spark):
     r = _decode_one(spark, b'{"ip": "10.0.0.12\t", "action": "connect", "port": 22, "ts": 1.5}')
     assert (r.ip, r.action, r.ts) == ("10.0.0.12\t", "connect", 1.5)

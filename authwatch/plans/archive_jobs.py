@@ -11,6 +11,7 @@ from authwatch.operators import archive as arch
 from authwatch.operators import decode as dec
 from authwatch.operators import detect, serving
 from authwatch.session import run_dir
+from authwatch.sources.hour_index import HourIndex
 from authwatch.sources.tables import read_table, table_path
 
 
@@ -161,10 +162,25 @@ def replay(
 
 
 def archive_replay_job(
-    spark: SparkSession, tables_dir: str, start=None, end=None, archive_path: str | None = None, counts_path: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    start=None,
+    end=None,
+    archive_path: str | None = None,
+    counts_path: str | None = None,
+    index_path: str | None = None,
 ) -> DataFrame:
-    """Alerts recomputed from the archive; the per-action counts of the same range go to ``counts_path``."""
-    archive = spark.read.parquet(archive_path) if archive_path else _archive(spark, tables_dir)
+    """Alerts recomputed from the archive; the per-action counts of the same range go to ``counts_path``.
+
+    With ``index_path``, the folder ``archive_path`` is indexed there by hours of event time, and
+    only files that hold events of the range are opened.
+    """
+    if archive_path and index_path:
+        index = HourIndex(spark, archive_path, index_path)
+        index.refresh()
+        archive = index.read(start, end, before_seconds=30)
+    else:
+        archive = spark.read.parquet(archive_path) if archive_path else _archive(spark, tables_dir)
     alerts, counts = replay(archive, _blocklist(spark, tables_dir), start, end)
     counts.write.mode("errorifexists").parquet(counts_path or run_dir(spark, "replayed-counts"))
     return alerts

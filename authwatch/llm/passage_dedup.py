@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authwatch.llm.components import components
@@ -292,6 +292,7 @@ def _alike(distinct: DataFrame) -> DataFrame:
 
     Each paragraph first meets the least one of its bands, which joins most copies. Where the
     others of a band are still of several components, they all meet, in parts of ``PART``, so no link is lost.
+    Copies of one text are joined before all parts meet, so their links do not grow with the pairs of parts.
     """
     keys = distinct.select("id", F.size("members").alias("size"), F.explode("bands").alias("band"))
     first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
@@ -308,23 +309,49 @@ def _alike(distinct: DataFrame) -> DataFrame:
     joined = components(near)
 
     others = shared.where("n > 2").select("id", "band")
-    labelled = others.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    several = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    several = several.where("low <> high").select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    several = written(several, "mixed-bands", free=True)
-
-    def parts(bands: DataFrame) -> DataFrame:
-        dealt = labelled.join(bands, "band").join(members, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("component", "members")).alias("all"))
-        return grouped.select("band", "parts", "part", F.col("all.component").alias("ids"), F.col("all.members").alias("sets"))
-
+    mixed = written(_mixed_bands(others, joined), "mixed-bands", free=True)
+    links = written(_band_links(others, joined, members, mixed, F.col("part") == 0), "band-links", free=True)
+    joined = _merged(joined, links)
+    # In large bands, parts have met the first part only. Most copies are joined by now; the rest all meet.
+    large = others.join(mixed.where("parts > 1").select("band"), "band", "left_semi")
+    mixed = written(_mixed_bands(large, joined), "mixed-bands")
+    if mixed.isEmpty():
+        return joined
+    return _merged(joined, written(_band_links(large, joined, members, mixed, F.lit(True)), "band-links", free=True))
+
+
+def _labelled(others: DataFrame, joined: DataFrame) -> DataFrame:
+    return others.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _mixed_bands(others: DataFrame, joined: DataFrame) -> DataFrame:
+    """Bands (id, band) of several components, with their number of parts; of bands with the same paragraphs, one."""
+    held = [F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"held_{k}") for k in range(2)]
+    bands = _labelled(others, joined).groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), *held)
+    distinct = bands.where("low <> high").groupBy("n", "held_0", "held_1").agg(F.min("band").alias("band"))
+    return distinct.select("band", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+
+
+def _band_links(others: DataFrame, joined: DataFrame, members: DataFrame, mixed: DataFrame, meets_all: Column) -> DataFrame:
+    """Links between components in ``mixed`` bands. Each part is compared within itself, and those of ``meets_all`` with all later ones."""
+    dealt = _labelled(others, joined).join(mixed, "band").join(members, "id")
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    grouped = dealt.groupBy("band", "parts", "part").agg(F.collect_list(F.struct("component", "members")).alias("all"))
+    parts = written(grouped.select("band", "parts", "part", F.col("all.component").alias("ids"), F.col("all.members").alias("sets")), "band-parts", free=True)
     nothing = [F.array().cast("array<long>").alias("other_ids"), F.array().cast("array<array<int>>").alias("other_sets")]
-    whole = parts(several.where("parts = 1")).select("part", "ids", "sets", F.col("part").alias("other"), *nothing)
-    large = written(parts(several.where("parts > 1")), "band-parts", free=True)
-    later = large.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part"), F.col("parts") - 1)).alias("other"))
-    met = later.join(large.select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets")), ["band", "other"])
-    more = [rows.mapInArrow(_compared, "a long, b long") for rows in (whole, met)]
-    return components(near.unionByName(more[0]).unionByName(more[1]))
+    within = parts.select("part", "ids", "sets", F.col("part").alias("other"), *nothing)
+    later = parts.where(meets_all & (F.col("part") < F.col("parts") - 1))
+    later = later.select("band", "part", "ids", "sets", F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1)).alias("other"))
+    others_of = parts.where("parts > 1").select("band", F.col("part").alias("other"), F.col("ids").alias("other_ids"), F.col("sets").alias("other_sets"))
+    met = later.join(others_of, ["band", "other"]).select(within.columns)
+    return within.mapInArrow(_compared, "a long, b long").unionByName(met.mapInArrow(_compared, "a long, b long"))
+
+
+def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """``joined`` after ``links`` between its components, or with paragraphs that had none."""
+    into = components(links)
+    moved = joined.join(into.toDF("component", "into"), "component", "left").select("id", F.coalesce("into", "component").alias("component"))
+    return written(moved.unionByName(into.join(joined, "id", "left_anti")), "paragraph-components")
 
 
 def near_copies(found: DataFrame) -> DataFrame:

@@ -26,10 +26,12 @@ a text repeat their places.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,19 +65,28 @@ def _long_runs(inside: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(starts[long].tolist(), ends[long].tolist()))
 
 
-def _stretches(repeated: np.ndarray) -> list[tuple[int, int]]:
+def _stretches(repeated: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
     """(start, end) of long runs of repeated shingles, with gaps of one edit bridged,
-    and with every gap bridged that leaves a share of ``SIMILARITY`` repeated."""
+    and with every gap bridged that leaves a share of ``SIMILARITY`` repeated.
+
+    No run reaches over the places ``ends``, where texts end.
+    """
     places = np.flatnonzero(repeated)
     if not len(places):
         return []
-    narrow = repeated.copy()
-    for gap in np.flatnonzero((np.diff(places) > 1) & (np.diff(places) <= SHINGLE + 1)).tolist():
-        narrow[places[gap] : places[gap + 1]] = True
-    # A shingle lies in a wide stretch if some part around it has a balance of at least 0.
-    balance = np.cumsum(np.append(0, np.where(repeated, 1 - SIMILARITY, -SIMILARITY)))
+    narrow = np.zeros(len(repeated) + 1, dtype=np.int32)
+    bridged = np.flatnonzero((np.diff(places) <= SHINGLE + 1) & (np.diff(np.searchsorted(ends, places)) == 0))
+    narrow[places] += 1
+    narrow[places + 1] -= 1
+    narrow[places[bridged] + 1] += 1
+    narrow[places[bridged + 1]] -= 1
+    # A shingle lies in a wide stretch if some part around it has a balance of at least 0. No part outweighs an end.
+    steps = np.where(repeated, 1 - SIMILARITY, -SIMILARITY)
+    steps[ends] = -np.diff(ends, prepend=0).max(initial=0) - 1
+    balance = np.cumsum(np.append(0, steps))
     wide = np.maximum.accumulate(balance[:0:-1])[::-1] >= np.minimum.accumulate(balance[:-1])
-    found = set(_long_runs(narrow))
+    wide[ends] = False
+    found = set(_long_runs(np.cumsum(narrow[:-1]) > 0))
     for start, end in _long_runs(wide):
         first, last = places[np.searchsorted(places, start)], places[np.searchsorted(places, end) - 1] + 1
         if last - first > LEAST_WORDS - SHINGLE:
@@ -101,7 +112,10 @@ def _windows(text: np.ndarray, repeated: np.ndarray) -> list[tuple[int, np.ndarr
 def _cuts(hashes: np.ndarray) -> list[int]:
     """Places at least ``REACH`` apart whose hash is the least around them, with both ends."""
     padded = np.pad(hashes, REACH, constant_values=np.iinfo(np.uint64).max)
-    least = np.lib.stride_tricks.sliding_window_view(padded, 2 * REACH + 1).min(axis=1)
+    least, span = padded, 1
+    while span < 2 * REACH + 1:  # the least of ``span`` neighbours
+        step = min(span, 2 * REACH + 1 - span)
+        least, span = np.minimum(least[:-step], least[step:]), span + step
     cuts = [0]
     for place in np.flatnonzero(hashes == least).tolist():
         if cuts[-1] + REACH <= place <= len(hashes) - REACH:
@@ -109,16 +123,17 @@ def _cuts(hashes: np.ndarray) -> list[int]:
     return [*cuts, len(hashes)]
 
 
-def _signature(members: np.ndarray) -> np.ndarray:
-    """MinHash values of a set, joined band by band into keys."""
-    seeds = np.arange(1, HASHES + 1, dtype=np.uint64)[:, None] * FACTOR
-    mixed = (members[None, :] ^ seeds) * FACTOR
-    mixed ^= mixed >> np.uint64(32)
-    least = (mixed * FACTOR).min(axis=1).reshape(-1, tuned_rows())
-    keys = np.arange(len(least), dtype=np.uint64)
-    for row in least.T:
-        keys = (keys ^ row) * FACTOR
-        keys ^= keys >> np.uint64(29)
+def _signatures(members: pa.ListArray) -> np.ndarray:
+    """MinHash values of sets, joined band by band into keys; a row for each set."""
+    hashes, starts = members.flatten().to_numpy().view(np.uint32).astype(np.uint64), members.offsets.to_numpy()[:-1] - members.offsets[0].as_py()
+    rows, seeds = tuned_rows(), np.arange(1, HASHES + 1, dtype=np.uint64) * FACTOR
+    keys = np.tile(np.arange(HASHES // rows, dtype=np.uint64), (len(members), 1))
+    for k, seed in enumerate(seeds):
+        mixed = (hashes ^ seed) * FACTOR
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= FACTOR
+        key = (keys[:, k // rows] ^ np.minimum.reduceat(mixed, starts)) * FACTOR
+        keys[:, k // rows] = key ^ (key >> np.uint64(29))
     return keys.view(np.int64)
 
 
@@ -129,26 +144,33 @@ def candidates(docs: DataFrame) -> DataFrame:
     """
 
     def chosen(table: pa.Table, texts: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+        # All texts in one row, with a shingle that does not repeat after each.
+        text = np.concatenate([part for one in texts for part in (one, np.zeros(1, np.uint64))])
+        repeated = np.concatenate([part for one in counts for part in (one > 1, np.zeros(1, bool))])
+        ends = np.cumsum([len(one) + 1 for one in texts]) - 1
         places, ids, members, windows, known = [], [], [], [], set()
-        for row, (text, count) in enumerate(zip(texts, counts)):
-            for start, hashes in _windows(text, count > 1):
-                windows.append(hashes)
-                members.append(np.zeros(0, np.uint32))
-                ids.append(None)
-                places.append((row, start, len(hashes) + LEAST_WORDS - 1))
-            parts = set()
-            for start, end in _stretches(count > 1):
-                cuts = [start + cut for cut in _cuts(text[start:end])]
-                parts |= {(start, end), *zip(cuts[:-1], cuts[1:])}
-            for first, last in sorted(parts):
-                # 32 bits tell the shingles of two paragraphs apart.
-                one = np.unique(text[first:last].astype(np.uint32))
-                ids.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest())
-                members.append(one[:0] if ids[-1] in known else one)
-                known.add(ids[-1])
-                windows.append(np.zeros(0, np.uint64))
-                places.append((row, first, last - first + SHINGLE - 1))
-        row, start_word, n_words = np.array(places, dtype=np.int64).reshape(-1, 3).T
+        for start, hashes in _windows(text, repeated):
+            windows.append(hashes)
+            members.append(np.zeros(0, np.uint32))
+            ids.append(None)
+            places.append((start, len(hashes) + LEAST_WORDS - 1))
+        parts = set()
+        for start, end in _stretches(repeated, ends):
+            cuts = [start + cut for cut in _cuts(text[start:end])]
+            parts |= {(start, end), *zip(cuts[:-1], cuts[1:])}
+        # 32 bits tell the shingles of two paragraphs apart.
+        short = text.astype(np.uint32)
+        for first, last in sorted(parts):
+            one = np.sort(short[first:last])
+            one = one[np.append(True, one[1:] != one[:-1])]
+            ids.append(hashlib.blake2b(one.tobytes(), digest_size=16).digest())
+            members.append(one[:0] if ids[-1] in known else one)
+            known.add(ids[-1])
+            windows.append(np.zeros(0, np.uint64))
+            places.append((first, last - first + SHINGLE - 1))
+        place, n_words = np.array(places, dtype=np.int64).reshape(-1, 2).T
+        row = np.searchsorted(ends, place)
+        start_word = place - np.append(0, ends + 1)[row]
 
         def lists(parts: list[np.ndarray], kind: type, signed: type) -> pa.ListArray:
             bounds = np.cumsum([0, *map(len, parts)]).astype(np.int32)
@@ -172,9 +194,46 @@ def candidates(docs: DataFrame) -> DataFrame:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each set's band keys."""
     for batch in batches:
-        bands = np.concatenate([_signature(one.values.to_numpy().view(np.uint32).astype(np.uint64)) for one in batch.column("members")])
-        bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * (len(bands) // batch.num_rows)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, bands)], ["id", "members", "bands"])
+        if batch.num_rows:
+            bands = _signatures(batch.column("members"))
+            bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * bands.shape[1]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(bounds, bands.ravel())], ["id", "members", "bands"])
+
+
+def _shared_bands(distinct: DataFrame) -> DataFrame:
+    """``(id, size, band, other, other_size, n)``: the bands that paragraphs share, with the least of the ``n`` that do.
+
+    Band keys travel in slices of their range, packed, as most of them belong to one paragraph only.
+    """
+    slices = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _signed(batches):
+            count = np.diff(batch.column("bands").offsets.to_numpy())
+            ids = np.repeat(batch.column("id").to_numpy(), count)
+            sizes = np.repeat(np.diff(batch.column("members").offsets.to_numpy()), count)
+            bands = batch.column("bands").flatten().to_numpy()
+            owner = (bands.view(np.uint64) >> np.uint64(32)) % np.uint64(slices)
+            order = np.argsort(owner, kind="stable")
+            used, starts = np.unique(owner[order], return_index=True)
+            packed = [pa.array([part.tobytes() for part in np.split(values[order], starts[1:])], pa.binary()) for values in (ids, sizes, bands)]
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), *packed], ["slice", "ids", "sizes", "bands"])
+
+    def met(table: pa.Table) -> pa.Table:
+        parts = {"ids": np.int64, "sizes": np.int32, "bands": np.int64}
+        ids, sizes, bands = (np.frombuffer(b"".join(column(table, name).to_pylist()), kind) for name, kind in parts.items())
+        order = np.lexsort((ids, bands))
+        ids, sizes, bands = ids[order], sizes[order], bands[order]
+        start = np.flatnonzero(np.append(True, bands[1:] != bands[:-1]))
+        count = np.diff(np.append(start, len(bands)))
+        least, n = np.repeat(start, count), np.repeat(count, count)
+        later = np.flatnonzero(least != np.arange(len(bands)))
+        least = least[later]
+        found = [ids[later], sizes[later], bands[later], ids[least], sizes[least], n[later]]
+        return pa.table(found, names=["id", "size", "band", "other", "other_size", "n"])
+
+    packed = distinct.select("id", "members").mapInArrow(sent, "slice int, ids binary, sizes binary, bands binary")
+    return packed.groupBy("slice").applyInArrow(met, "id long, size int, band long, other long, other_size int, n long")
 
 
 def _flat(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -270,8 +329,27 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     return exact.unionByName(near_copies(found.where("id IS NOT NULL")))
 
 
-def _sets(rows: pa.RecordBatch, ids: str, sets: str, row: int) -> list[tuple[int, np.ndarray]]:
-    return list(zip(rows.column(ids)[row].as_py(), (one.values.to_numpy().view(np.uint32) for one in rows.column(sets)[row].values)))
+def _sets(rows: pa.RecordBatch, ids: str, sets: str) -> list[list[tuple[int, np.ndarray]]]:
+    """The (id, set) pairs of each row."""
+    held = rows.column(sets)
+    keys, members = rows.column(ids).flatten().to_pylist(), held.flatten()
+    edges = (members.offsets.to_numpy() - members.offsets[0].as_py()).tolist()
+    hashes = members.flatten().to_numpy().view(np.uint32)
+    pairs = [(key, hashes[start:end]) for key, start, end in zip(keys, edges[:-1], edges[1:])]
+    bounds = (held.offsets.to_numpy() - held.offsets[0].as_py()).tolist()
+    return [pairs[start:end] for start, end in zip(bounds[:-1], bounds[1:])]
+
+
+def _joining(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray]] | None) -> list[tuple[int, int]]:
+    """``links_between`` sets named by their component; those of a component that most belong to are not compared with each other."""
+    (most, count), *others = Counter(key for key, _ in [*left, *(right or [])]).most_common()
+    if not others:
+        return []
+    if 2 * count <= len(left) + len(right or []):
+        return links_between(left, right)
+    same, rest = [one for one in left if one[0] == most], [one for one in left if one[0] != most]
+    pairs = [(rest, None), (rest, same)] if right is None else [(rest, right), (same, [one for one in right if one[0] != most])]
+    return [link for one, other in pairs if one and (other is None or other) for link in links_between(one, other)]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,9 +359,9 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         found = []
-        for row, (part, other) in enumerate(zip(batch.column("part").to_pylist(), batch.column("other").to_pylist())):
-            left = _sets(batch, "ids", "sets", row)
-            found += links_between(left, None if part == other else _sets(batch, "other_ids", "other_sets", row))
+        within = pc.equal(batch.column("part"), batch.column("other")).to_pylist()
+        for alone, left, right in zip(within, _sets(batch, "ids", "sets"), _sets(batch, "other_ids", "other_sets")):
+            found += _joining(left, None if alone else right)
         yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
@@ -294,14 +372,11 @@ def _alike(distinct: DataFrame) -> DataFrame:
     others of a band are still of several components, they all meet, in parts of ``PART``, so no link is lost.
     Copies of one text are joined before all parts meet, so their links do not grow with the pairs of parts.
     """
-    keys = distinct.select("id", F.size("members").alias("size"), F.explode("bands").alias("band"))
-    first = keys.groupBy("band").agg(F.min("id").alias("other"), F.count("*").alias("n")).where("n > 1")
-    shared = written(keys.join(first, "band").where("id <> other"), "shared-bands", free=True)
+    shared = written(_shared_bands(distinct), "shared-bands")
     members = distinct.select("id", "members")
     # Sets whose sizes are too far apart cannot be alike, so theirs are not fetched.
-    sizes = distinct.select(F.col("id").alias("other"), F.size("members").alias("other_size"))
-    pairs = shared.select("id", "size", "other").distinct().join(sizes, "other")
-    pairs = pairs.where(F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")).select("id", "other")
+    near_sizes = F.least("size", "other_size") >= SIMILARITY * F.greatest("size", "other_size")
+    pairs = shared.where(near_sizes).select("id", "other").distinct()
     both = pairs.join(members, "id").join(members.toDF("other", "other_members"), "other")
     common = F.size(F.array_intersect("members", "other_members"))
     alike = common >= SIMILARITY * (F.size("members") + F.size("other_members") - common)
@@ -357,9 +432,9 @@ def _merged(joined: DataFrame, links: DataFrame) -> DataFrame:
 def near_copies(found: DataFrame) -> DataFrame:
     """The places of paragraphs that are alike in several documents."""
     distinct = found.where(F.size("members") > 0).groupBy("id").agg(F.any_value("members").alias("members"))
-    signed = distinct.mapInArrow(_signed, "id binary, members array<int>, bands array<long>").withColumnRenamed("id", "digest")
     # Short numbers stand for the paragraphs from here on.
-    distinct = written(signed.withColumn("id", F.monotonically_increasing_id()), "distinct-paragraphs", free=True)
+    numbered = distinct.withColumnRenamed("id", "digest").withColumn("id", F.monotonically_increasing_id())
+    distinct = written(numbered, "distinct-paragraphs", free=True)
     named = distinct.select("id", "digest").join(_alike(distinct), "id", "left")
     named = named.select(F.col("digest").alias("id"), F.coalesce("component", "id").alias("component"))
     placed = found.select("doc_id", "start_word", "n_words", "id").join(named, "id")

@@ -19,27 +19,47 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from authwatch.llm.words import column, in_blocks, split_words
+from authwatch.llm.words import column, in_blocks, packed_blocks, split_words, unpacked_block
 
 SHINGLE = 5
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A hash of each word without its white space, in lower case; 0 if nothing is left."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].tolist()
+    raw = words.buffers()[2].to_pybytes().lower()
+    digests = b"".join([xxhash.xxh3_64_digest(raw[start:end].strip()) for start, end in zip(edges[:-1], edges[1:])])
+    hashes = np.frombuffer(digests, ">u8").astype(np.uint64)
+    return np.where(hashes == xxhash.xxh3_64_intdigest(b""), np.uint64(0), hashes | np.uint64(1))
+
+
+def _runs(text: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all runs of ``length`` words; without words there is none."""
+    runs = np.full(max(len(text) - length + 1, 0) if length else 0, length, dtype=np.uint64)
+    for k in range(length):
+        runs ^= text[k : k + len(runs)]
+        runs *= FACTOR
+        runs ^= runs >> np.uint64(29)
+    return runs
+
+
 def shingles(texts: pa.Array) -> list[np.ndarray]:
     """The shingle hashes of each text, in text order."""
     words = split_words(texts, wide_space=False)
-    plain = [w.strip().lower() for w in words.distinct.to_pylist()]
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) | 1 if w else 0 for w in plain] or [0], dtype=np.uint64)
+    hashes = _word_hashes(words.distinct)
+    text = hashes[words.codes]
+    kept = text > 0
+    bounds = np.append(0, np.cumsum(kept))[words.bounds]
+    text = text[kept]
+    # Runs that reach into the next text are left out below.
+    runs = _runs(text, SHINGLE)
     found = []
-    for start, end in zip(words.bounds[:-1], words.bounds[1:]):
-        text = hashes[words.codes[start:end]]
-        text = text[text > 0]
-        length = min(SHINGLE, len(text))
-        runs = np.full(max(len(text) - SHINGLE + 1, min(length, 1)), length, dtype=np.uint64)
-        for k in range(length):
-            runs = (runs ^ text[k : k + len(runs)]) * FACTOR
-            runs ^= runs >> np.uint64(29)
-        found.append(runs)
+    for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        length = end - start
+        found.append(runs[start : end - SHINGLE + 1] if length >= SHINGLE else _runs(text[start:end], length))
     return found
 
 
@@ -47,7 +67,8 @@ def _counted(blocks: DataFrame, slices: int) -> DataFrame:
     """``(block, slice, counts)``: documents per shingle, in the order of the block's shingles."""
 
     def sliced(table: pa.Table) -> pa.Table:
-        distinct, counts = np.unique(np.concatenate([np.unique(one) for one in shingles(column(table, "text"))]), return_counts=True)
+        found = shingles(column(unpacked_block(table), "text"))
+        distinct, counts = np.unique(np.concatenate([np.unique(one) for one in found]), return_counts=True)
         owner = (distinct >> np.uint64(32)) % np.uint64(slices)
         order = np.argsort(owner, kind="stable")
         used, starts = np.unique(owner[order], return_index=True)
@@ -80,13 +101,14 @@ def _counted(blocks: DataFrame, slices: int) -> DataFrame:
 def with_counts(docs: DataFrame, combine: Callable[[pa.Table, list[np.ndarray], list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
     """Process documents together with their shingles' document counts.
 
-    ``combine`` gets a block's documents, and for each of them its shingles in
+    ``combine`` gets a block's documents with their ``block``, and for each of them its shingles in
     text order and their counts. Counts stop at 65535.
     """
     slices = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = in_blocks(docs)
+    blocks = packed_blocks(in_blocks(docs), level=1)
 
     def combined(table: pa.Table, counted: pa.Table) -> pa.Table:
+        table = unpacked_block(table)
         found = shingles(column(table, "text"))
         distinct, place = np.unique(np.concatenate(found), return_inverse=True)
         owner = (distinct >> np.uint64(32)) % np.uint64(slices)

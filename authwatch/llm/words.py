@@ -99,10 +99,10 @@ def column(table: pa.Table, name: str) -> pa.Array:
     return joined.chunk(0) if isinstance(joined, pa.ChunkedArray) else joined
 
 
-def _packed_rows(batch: pa.RecordBatch) -> bytes:
+def _packed_rows(batch: pa.RecordBatch, level: int = 6) -> bytes:
     """Rows as compressed bytes."""
     sink = pa.BufferOutputStream()
-    codec = pa.Codec("zstd", compression_level=6)
+    codec = pa.Codec("zstd", compression_level=level)
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
         stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
@@ -121,26 +121,34 @@ def _unpacked(table: pa.Table, name: str) -> list[pa.Array]:
     return [rows.column(0) for rows in _unpacked_rows(column(table, name))]
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(block, part, rows)``: the rows of each block in compressed parts, numbered in order."""
-    for part, batch in enumerate(batches):
-        if not batch.num_rows:
-            continue
-        # Longer texts lie between those of other blocks.
-        order = np.argsort(batch.column("block").to_numpy(), kind="stable")
-        batch = batch.take(pa.array(order))
-        used, starts = np.unique(batch.column("block").to_numpy(), return_index=True)
-        ends = np.append(starts, batch.num_rows)[1:]
-        rows = batch.drop_columns(["block"])
-        packed = [_packed_rows(rows.slice(start, end - start)) for start, end in zip(starts.tolist(), ends.tolist())]
-        yield pa.record_batch(
-            [pa.array(used), pa.array(np.full(len(used), part)), pa.array(packed, pa.binary())], ["block", "part", "rows"]
-        )
+def packed_blocks(blocks: DataFrame, level: int = 6) -> DataFrame:
+    """``(block, part, rows)``: the rows of each block in compressed parts, numbered in order.
+
+    A higher ``level`` makes them smaller and takes longer.
+    """
+
+    def compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, batch in enumerate(batches):
+            if not batch.num_rows:
+                continue
+            # Longer texts lie between those of other blocks.
+            order = np.argsort(batch.column("block").to_numpy(), kind="stable")
+            batch = batch.take(pa.array(order))
+            used, starts = np.unique(batch.column("block").to_numpy(), return_index=True)
+            ends = np.append(starts, batch.num_rows)[1:]
+            rows = batch.drop_columns(["block"])
+            packed = [_packed_rows(rows.slice(start, end - start), level) for start, end in zip(starts.tolist(), ends.tolist())]
+            yield pa.record_batch(
+                [pa.array(used), pa.array(np.full(len(used), part)), pa.array(packed, pa.binary())], ["block", "part", "rows"]
+            )
+
+    return blocks.mapInArrow(compressed, "block long, part long, rows binary")
 
 
-def _documents(table: pa.Table) -> pa.Table:
-    """The rows of a block, in the order they had in storage."""
-    return pa.Table.from_batches(_unpacked_rows(column(table.sort_by("part"), "rows")))
+def unpacked_block(table: pa.Table) -> pa.Table:
+    """The rows of a packed block, in the order they had in storage."""
+    rows = pa.Table.from_batches(_unpacked_rows(column(table.sort_by("part"), "rows")))
+    return rows.add_column(0, "block", pa.array(np.full(len(rows), table.column("block")[0].as_py())))
 
 
 def _slices(words: pa.Array, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,10 +173,10 @@ def with_answers(
     words, and the answers of the distinct ones. ``symbols`` is as in ``split_words``.
     """
     count = 4 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = blocks.mapInArrow(_compressed, "block long, part long, rows binary")
+    blocks = packed_blocks(blocks)
 
     def sent(table: pa.Table) -> pa.Table:
-        words = split_words(column(_documents(table), "text"), symbols=symbols).distinct
+        words = split_words(column(unpacked_block(table), "text"), symbols=symbols).distinct
         used, starts, order = _slices(words, count)
         parts = [_packed(words.take(pa.array(part))) for part in np.split(order, starts[1:])] if len(used) else []
         block = np.full(len(used), table.column("block")[0].as_py())
@@ -183,7 +191,7 @@ def with_answers(
         return pa.table({"block": column(table, "block"), "slice": column(table, "slice"), "answers": pa.array(packed, pa.binary())})
 
     def combined(table: pa.Table, returned: pa.Table) -> pa.Table:
-        docs = _documents(table)
+        docs = unpacked_block(table)
         words = split_words(column(docs, "text"), symbols=symbols)
         if not len(words.distinct):
             return combine(docs, words, answer([]))
